@@ -2,8 +2,13 @@
 
 A ``Workspace`` is the week's job in DataFrame form: settings, the two fact
 tables, stock and the space model, each built once per workspace and shared
-by every report that needs it.  Nothing is computed until an action runs;
-Spark reuses identical exchanges inside one query plan.
+by every report that needs it.
+
+The tables that many outputs share - the sales fact, the deliveries and stock
+on hand - are staged: written once as Parquet below the session's shared
+folder and read back.  That keeps every plan above them short, lets a lost
+executor resume from the staged files instead of the raw feeds, and gives
+later reads column pruning and filter pushdown.  Everything else stays lazy.
 """
 
 from __future__ import annotations
@@ -14,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.operators import facts, stock
+from shelfline.session import new_stage_root, stage
 from shelfline.sources import ledger, settings as settings_src, sheets, snapshots
 from shelfline.sources.tables import Tables
 
@@ -25,17 +31,31 @@ class Workspace:
 
     def __init__(self, spark: SparkSession, root: str | None = None, *,
                  tables: Tables | None = None, as_of: str = DEFAULT_AS_OF,
-                 adjustments: DataFrame | None = None, before: str | None = None):
+                 adjustments: DataFrame | None = None, before: str | None = None,
+                 staging: bool = True, parent: "Workspace | None" = None, tag: str = ""):
         self.spark = spark
         self.t = tables if tables is not None else Tables(spark, root)
         self.as_of = as_of
         self._adjustments = adjustments
         self.before = before
+        self.staging = staging
+        self.parent = parent
+        self.tag = tag
+        self._root_box = parent._root_box if parent is not None else [None]
+
+    def _stage(self, name: str, df: DataFrame) -> DataFrame:
+        """Stage ``df`` under this run's folder (or return it as is when staging is off)."""
+        if not self.staging:
+            return df
+        if self._root_box[0] is None:
+            self._root_box[0] = new_stage_root(self.spark)
+        return stage(df, f"{self._root_box[0]}/{name}{self.tag}")
 
     def facts_before(self, day: str) -> "Workspace":
         """The state as it was on ``day``: facts and adjustments dated before it, as_of = day."""
         return Workspace(self.spark, tables=self.t, as_of=day, adjustments=self._adjustments,
-                         before=day)
+                         before=day, staging=self.staging, parent=self,
+                         tag=f"{self.tag}_before_{day.replace('-', '')}")
 
     def _cut(self, df: DataFrame, column: str) -> DataFrame:
         if self.before is None:
@@ -66,7 +86,10 @@ class Workspace:
 
     @cached_property
     def deliveries(self) -> DataFrame:
-        return self._cut(facts.deliveries(self.parsed_ledger, self.division_settings), "date")
+        if self.parent is not None:
+            return self._cut(self.parent.deliveries, "date")
+        return self._stage("deliveries",
+                           facts.deliveries(self.parsed_ledger, self.division_settings))
 
     # ------------------------------------------------------------ scan feed
     @cached_property
@@ -111,7 +134,9 @@ class Workspace:
     @cached_property
     def sales_fact(self) -> DataFrame:
         """Scan sales and snapshot sales; the two feed kinds serve disjoint divisions."""
-        return self._cut(self.scan_sales.unionByName(self.snapshot_sales), "date")
+        if self.parent is not None:
+            return self._cut(self.parent.sales_fact, "date")
+        return self._stage("sales_fact", self.scan_sales.unionByName(self.snapshot_sales))
 
     @cached_property
     def adjustments(self) -> DataFrame:
@@ -128,7 +153,7 @@ class Workspace:
 
     @cached_property
     def on_hand(self) -> DataFrame:
-        return stock.on_hand(self.windowed, self.adjustments, self.catalog)
+        return self._stage("on_hand", stock.on_hand(self.windowed, self.adjustments, self.catalog))
 
     # ------------------------------------------------------------ racks
     @cached_property
@@ -165,7 +190,7 @@ class Workspace:
         extra = stock.write_offs_as_adjustments(self.ghost_write_offs)
         adj = self.adjustments.select(*extra.columns).unionByName(extra)
         return Workspace(self.spark, tables=self.t, as_of=self.as_of, adjustments=adj,
-                         before=self.before)
+                         staging=self.staging, parent=self, tag=f"{self.tag}_after_write_offs")
 
     # ------------------------------------------------------------ prices
     @cached_property

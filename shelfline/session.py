@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: exact decimals and dates, adaptive execution
 # for skewed keys and partition coalescing, and no web server.
@@ -43,13 +46,34 @@ def build_session(master: str = "local[*]", app_name: str = "shelfline",
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and staged tables.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder);
-    jobs that cut lineage or stage tables write below it.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
+    Only a local session without one gets a fresh folder of its own; on a
+    cluster the setting is required, since every executor must reach it.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "no shared folder: set spark.checkpoint.dir to a folder every executor can reach")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "no shared folder: set spark.checkpoint.dir to a folder every executor can reach")
+        path = tempfile.mkdtemp(prefix="shelfline-")
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
+
+
+def new_stage_root(spark: SparkSession) -> str:
+    """A folder of its own, below the shared folder, for one run's staged tables."""
+    return f"{shared_dir(spark)}/staged/{uuid.uuid4().hex}"
+
+
+def stage(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet at ``path`` and return the table read back.
+
+    Cuts the lineage of a table that several outputs share: the plan above it
+    shrinks to a scan, a lost executor recomputes nothing upstream, and later
+    reads prune columns and push filters into the files.  ``path`` must be a
+    fresh folder of this run (see ``new_stage_root``).
+    """
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
