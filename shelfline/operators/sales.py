@@ -192,12 +192,12 @@ def item_rank(sales_fact: DataFrame, catalog: DataFrame, context: DataFrame,
     division's sales money in Y, to 3 places.
     """
     cat = catalog.select("code", "item_group", "season")
-    rows = (_with_context(sales_fact, context).filter(F.col("store_year") == F.col("y"))
-            .join(cat, "code", "inner"))
+    in_y = _with_context(sales_fact, context).filter(F.col("store_year") == F.col("y"))
+    total = in_y.groupBy("division").agg(F.sum("sales").alias("_total"))
+    rows = in_y.join(cat, "code", "inner")
     per = (rows.groupBy("division", "item_group", "season")
            .agg(F.sum("sales").alias("_sales"), F.sum("qty").alias("_units")))
     stores = rows.groupBy("division", "item_group").agg(F.countDistinct("store").alias("stores"))
-    total = rows.groupBy("division").agg(F.sum("sales").alias("_total"))
     m = F.col("_sales") if measure == "sales" else F.col("_units").cast("decimal(20,0)")
     out = (per.join(stores, ["division", "item_group"], "inner").join(total, "division", "inner")
            .withColumn("per_store", half_even(F.try_divide(m, F.col("stores").cast("decimal(20,0)")), 2))

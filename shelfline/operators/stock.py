@@ -237,13 +237,16 @@ def write_offs_as_adjustments(write_offs: DataFrame) -> DataFrame:
         F.lit("ghost inventory write-off").alias("reason"))
 
 
-def no_scan_in_season(stock: DataFrame, enriched_deliveries: DataFrame, as_of: str) -> DataFrame:
+def no_scan_in_season(stock: DataFrame, enriched_deliveries: DataFrame, as_of: str,
+                      deliveries: DataFrame | None = None) -> DataFrame:
     """Groups with stock, no counted sales and no delivery in the division's last 21 days.
 
-    The 21 days end at, and include, the division's latest delivery date.
+    The 21 days end at, and include, the division's latest delivery date
+    (taken from ``deliveries``, the whole delivery table, when given).
     ``last_shipped`` is the group's latest delivery of any type.
     """
-    latest = F.broadcast(enriched_deliveries.groupBy("division").agg(F.max("date").alias("_latest")))
+    source = deliveries if deliveries is not None else enriched_deliveries
+    latest = F.broadcast(source.groupBy("division").agg(F.max("date").alias("_latest")))
     per_group = (enriched_deliveries.join(latest, "division", "inner")
                  .groupBy(*STOCK_KEY)
                  .agg(F.max("date").alias("last_shipped"),

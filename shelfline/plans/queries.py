@@ -14,9 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.operators import (
-    approval, checks, facts, increments, offsets, restock, sales, space, stock,
+    approval, checks, facts, increments, merge, offsets, restock, routing, sales, space, stock,
 )
+from shelfline.plans import reports
 from shelfline.plans.workspace import DEFAULT_AS_OF, Workspace
+from shelfline.session import new_stage_root
+from shelfline.sources.tables import Tables
+from shelfline.streaming import ingest
 from shelfline.sources import ledger, settings as settings_src, sheets, snapshots
 
 SALES_COLUMNS = list(facts.SALES_COLUMNS)
@@ -549,7 +553,7 @@ def weekly_digest(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) ->
 
 def _no_scan(ws: Workspace) -> DataFrame:
     dels = ws.enriched.filter(F.col("kind") != "sale")
-    return stock.no_scan_in_season(ws.on_hand, dels, ws.as_of)
+    return stock.no_scan_in_season(ws.on_hand, dels, ws.as_of, ws.deliveries)
 
 
 def check_references(spark: SparkSession, root: str) -> DataFrame:
@@ -558,3 +562,102 @@ def check_references(spark: SparkSession, root: str) -> DataFrame:
     ok_lines = ws.scan_lines.filter(F.col("reason").isNull())
     return checks.check_references(ws.parsed_ledger, ok_lines, ws.roster, ws.t.program_sheet,
                                    ws.layouts, ws.catalog)
+
+
+# ------------------------------------------------------------------ routing
+
+# A feed covering two divisions: stores of one range report for another
+# division, and a store that still reports under its old number.
+DEFAULT_RENUMBER = (("lakeshore", 101, 151),)
+DEFAULT_RANGES = (("lakeshore", 100, 129, "lakeshore"), ("lakeshore", 130, 199, "eastport"))
+
+
+def route_stores(spark: SparkSession, root: str, renumber=DEFAULT_RENUMBER,
+                 ranges=DEFAULT_RANGES) -> DataFrame:
+    """Scan and ledger lines with the division and store they are routed to.
+
+    Scan lines are renumbered, then routed by store range; ledger lines keep
+    their store numbers and are routed by range only.
+    """
+    ws = _ws(spark, root)
+    rn = spark.createDataFrame(list(renumber), "division string, store bigint, new_store bigint")
+    rg = spark.createDataFrame(list(ranges), "division string, low bigint, high bigint, target string")
+    scan = (ws.scan_lines.filter(F.col("reason").isNull())
+            .select(F.lit("scan").alias("source"), "source_file", "line_no", "division",
+                    F.col("store").cast("bigint").alias("store")))
+    led = ws.parsed_ledger.select(F.lit("ledger").alias("source"), "source_file", "line_no",
+                                  "division", "store")
+    cols = ["source", "source_file", "line_no", "division", "store", "routed_division", "routed_store"]
+    return (routing.route_stores(scan, rn, rg, renumber_lines=True).select(*cols)
+            .unionByName(routing.route_stores(led, rn, rg, renumber_lines=False).select(*cols)))
+
+
+# ------------------------------------------------------------------ backfill
+
+def append_fact_backfill(spark: SparkSession, batch: DataFrame, division: str,
+                         target: str | None = None) -> DataFrame:
+    """Append historical sales facts of one division to the sales fact table.
+
+    The batch is refused whole (``merge.RefusedBatch``) if any row names
+    another division; otherwise it is appended as it is, repeats included,
+    to ``target`` (a fresh table of this run when not given).  Returns the
+    appended rows read back.
+    """
+    path = target or f"{new_stage_root(spark)}/sales_fact"
+    rows = batch.select(*SALES_COLUMNS)
+    merge.append_checked(rows, path, division)
+    return spark.read.parquet(path).filter(F.col("division") == division).select(*SALES_COLUMNS)
+
+
+# ------------------------------------------------------------------ report runs
+
+def internal_report_run(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write the internal weekly report; returns rows written per part and division."""
+    run = RestockRun(_ws(spark, root))
+    out = out_dir or f"{new_stage_root(spark)}/internal_report"
+    return reports.write_report(spark, reports.internal_parts(run), out)
+
+
+def external_report_run(spark: SparkSession, root: str, out_dir: str | None = None,
+                        as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Write the weekly partner report; returns rows written per part and division."""
+    ws = _ws(spark, root, as_of)
+    out = out_dir or f"{new_stage_root(spark)}/external_report"
+    return reports.write_report(spark, reports.external_parts(ws, _no_scan(ws)), out)
+
+
+def chain_report_run(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write the chain report; returns rows written per part and division."""
+    ws = _ws(spark, root)
+    out = out_dir or f"{new_stage_root(spark)}/chain_report"
+    return reports.write_report(spark, reports.chain_parts(ws), out)
+
+
+# ------------------------------------------------------------------ streaming
+
+def _stream_state(spark: SparkSession, name: str, state: str | None) -> str:
+    return state or f"{new_stage_root(spark)}/{name}"
+
+
+def streaming_scan_ingest(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Run the scan ingest over the scan feed as a stream; returns the resulting sales fact."""
+    st = _stream_state(spark, "scan_ingest", state)
+    tables = Tables(spark, root)
+    ingest.scan_ingest(spark, tables, tables.path("scan_feed"), st)
+    return ingest.scan_sales_table(spark, st)
+
+
+def streaming_ledger_ingest(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Run the ledger ingest over the ledger export as a stream; returns the deliveries."""
+    st = _stream_state(spark, "ledger_ingest", state)
+    tables = Tables(spark, root)
+    ingest.ledger_ingest(spark, tables, tables.path("ledger_lines"), st)
+    return ingest.deliveries_table(spark, st)
+
+
+def streaming_ytd_ingest(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Run the snapshot ingest over the YTD snapshots as a stream; returns the weekly sales."""
+    st = _stream_state(spark, "ytd_ingest", state)
+    tables = Tables(spark, root)
+    ingest.ytd_ingest(spark, tables, tables.path("ytd_snapshots"), st)
+    return ingest.snapshot_sales_table(spark, st)
