@@ -38,30 +38,49 @@ def _vendor_calendar(fiscal_days: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------- item codes
 
-def resolve_item_codes(keys: DataFrame, parsed_deliveries: DataFrame,
-                       catalog: DataFrame) -> DataFrame:
-    """Item code of each sold (division, store, upc11).
+def store_code_history(parsed_deliveries: DataFrame) -> DataFrame:
+    """Per (division, store, upc11): the code of the store's latest delivery of that UPC.
+
+    Ties on the date go to the greatest code.  One row per store and UPC it
+    was ever sent - bounded by deliveries, far smaller than the sales.
+    """
+    return (parsed_deliveries
+            .filter(F.col("division").isNotNull() & F.col("store").isNotNull()
+                    & F.col("code").isNotNull())
+            .select("division", "store", F.substring("upc", 1, 11).alias("upc11"),
+                    F.struct("date", "code").alias("_dc"))
+            .groupBy("division", "store", "upc11")
+            .agg(F.max("_dc").getField("code").alias("_dcode")))
+
+
+def catalog_codes(catalog: DataFrame) -> DataFrame:
+    """Per upc11 the smallest catalog code; bounded by the catalog, so broadcast."""
+    return F.broadcast(catalog.groupBy("upc11").agg(F.min("code").alias("_ccode")))
 
-    First the code of that store's latest delivery line whose 12-digit UPC
-    begins with the 11 digits (ties: the greatest code), else the smallest
-    catalog code with that ``upc11``.  The sale date plays no part: this is a
-    keyed lookup, not an as-of join.  ``source`` tells which rule applied.
+
+def attach_codes(rows: DataFrame, parsed_deliveries: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Add ``code`` and ``code_source`` to rows keyed by (division, store, upc11).
+
+    The code of the store's latest delivery line whose 12-digit UPC begins
+    with the 11 digits (ties: the greatest code), else the smallest catalog
+    code with that ``upc11``, else NULL.  The sale date plays no part: a keyed
+    lookup, not an as-of join.  Joined straight onto the (aggregated) rows,
+    so the rows are read once.
     """
-    by_store = (parsed_deliveries
-                .filter(F.col("division").isNotNull() & F.col("store").isNotNull()
-                        & F.col("code").isNotNull())
-                .select("division", "store", F.substring("upc", 1, 11).alias("upc11"),
-                        F.struct("date", "code").alias("_dc"))
-                .groupBy("division", "store", "upc11")
-                .agg(F.max("_dc").getField("code").alias("_dcode")))
-    by_catalog = (catalog.groupBy("upc11").agg(F.min("code").alias("_ccode")))
-    return (keys.select(*(SALES_KEY[:2] + ("upc11",))).distinct()
-            .join(by_store, ["division", "store", "upc11"], "left")
-            .join(by_catalog, "upc11", "left")
-            .select("division", "store", "upc11",
-                    F.coalesce("_dcode", "_ccode").alias("code"),
-                    F.when(F.col("_dcode").isNotNull(), F.lit("delivery"))
-                    .when(F.col("_ccode").isNotNull(), F.lit("catalog")).alias("source")))
+    return (rows.join(store_code_history(parsed_deliveries), ["division", "store", "upc11"], "left")
+            .join(catalog_codes(catalog), "upc11", "left")
+            .withColumn("code", F.coalesce("_dcode", "_ccode"))
+            .withColumn("code_source", F.when(F.col("_dcode").isNotNull(), F.lit("delivery"))
+                        .when(F.col("_ccode").isNotNull(), F.lit("catalog")))
+            .drop("_dcode", "_ccode"))
+
+
+def resolve_item_codes(keys: DataFrame, parsed_deliveries: DataFrame,
+                       catalog: DataFrame) -> DataFrame:
+    """Item code of each distinct (division, store, upc11) of ``keys``, and its source."""
+    distinct = keys.select("division", "store", "upc11").distinct()
+    return (attach_codes(distinct, parsed_deliveries, catalog)
+            .select("division", "store", "upc11", "code", F.col("code_source").alias("source")))
 
 
 # ------------------------------------------------------------- scan sales
@@ -72,14 +91,15 @@ def counted_scan_lines(scan: DataFrame, divisions: DataFrame) -> DataFrame:
     return lines.withColumn("reason", scan_src.refusal_reason())
 
 
-def scan_sales(lines: DataFrame, codes: DataFrame, settings: DataFrame,
-               fiscal_days: DataFrame) -> DataFrame:
+def scan_sales(lines: DataFrame, parsed_deliveries: DataFrame, catalog: DataFrame,
+               settings: DataFrame, fiscal_days: DataFrame) -> DataFrame:
     """Sales fact rows from counted scan lines.
 
     One row per (division, store, date, upc11): the sum of amounts (NULL if
-    any counted amount is NULL) and of units, negatives included.  Lines of a
-    key with no item code are refused.  The aggregate combines map-side, so a
-    best-selling UPC does not load one task with its raw lines.
+    any counted amount is NULL) and of units, negatives included.  Keys whose
+    UPC resolves to no item code are refused.  The aggregate combines
+    map-side, so a best-selling UPC does not load one task with its raw
+    lines; codes are then attached to the (much smaller) aggregate.
     """
     ok = lines.filter(F.col("reason").isNull())
     facts = (ok.groupBy("division", "store", F.col("day").alias("date"), "upc11")
@@ -89,8 +109,8 @@ def scan_sales(lines: DataFrame, codes: DataFrame, settings: DataFrame,
                   F.sum("units").alias("qty"),
                   F.max("store_year").alias("store_year"),
                   F.max("store_week").alias("store_week")))
-    facts = (facts.join(codes.filter(F.col("code").isNotNull()).select("division", "store", "upc11", "code"),
-                        ["division", "store", "upc11"], "inner")
+    facts = (attach_codes(facts, parsed_deliveries, catalog)
+             .filter(F.col("code").isNotNull())
              .join(_vendor_calendar(fiscal_days), "date", "left")
              .join(_transition(settings), "division", "inner"))
     return facts.select(
@@ -103,10 +123,9 @@ def scan_sales(lines: DataFrame, codes: DataFrame, settings: DataFrame,
         "transition_year", "transition_season")
 
 
-def scan_quarantine(lines: DataFrame, codes: DataFrame) -> DataFrame:
+def scan_quarantine(lines: DataFrame, parsed_deliveries: DataFrame, catalog: DataFrame) -> DataFrame:
     """Counted scan lines that are refused, with the reason."""
-    coded = lines.join(codes.select("division", "store", "upc11", "code"),
-                       ["division", "store", "upc11"], "left")
+    coded = attach_codes(lines, parsed_deliveries, catalog)
     reason = F.coalesce(F.col("reason"), F.when(F.col("code").isNull(), F.lit("no_code")))
     return (coded.withColumn("reason", reason).filter(F.col("reason").isNotNull())
             .select("source_file", "line_no", "division_label", "division", "store", "day",
@@ -239,13 +258,13 @@ def week_end_dates(fiscal_days: DataFrame) -> DataFrame:
         F.col("vendor_week").cast("int").alias("end_week")).agg(F.max("date").alias("date")))
 
 
-def snapshot_sales(weekly: DataFrame, codes: DataFrame, settings: DataFrame,
-                   fiscal_days: DataFrame) -> DataFrame:
+def snapshot_sales(weekly: DataFrame, parsed_deliveries: DataFrame, catalog: DataFrame,
+                   settings: DataFrame, fiscal_days: DataFrame) -> DataFrame:
     """Sales fact rows from snapshot differences, dated on the last day of the end week."""
     rows = (weekly.join(week_end_dates(fiscal_days), ["end_year", "end_week"], "left")
-            .withColumnRenamed("upc", "upc11")
-            .join(codes.filter(F.col("code").isNotNull()).select("division", "store", "upc11", "code"),
-                  ["division", "store", "upc11"], "inner")
+            .withColumnRenamed("upc", "upc11"))
+    rows = (attach_codes(rows, parsed_deliveries, catalog)
+            .filter(F.col("code").isNotNull())
             .join(_vendor_calendar(fiscal_days), "date", "left")
             .join(_transition(settings), "division", "inner"))
     return rows.select(

@@ -407,7 +407,10 @@ class RestockRun:
         holds = w.roster.filter(F.col("on_hold")).select("division", "store")
         rows = restock.candidate_rows(self.buckets, self.items, self.eligibility, self.pool,
                                       self.initial, w.catalog, holds, w.division_settings)
-        self.visited = restock.allocate(rows, self.room, w.division_settings)
+        # Orders, reasons, the pick matrix and the stock after restocking all
+        # read the one decision table, so it is staged once.
+        self.visited = w._stage("restock_decisions",
+                                restock.allocate(rows, self.room, w.division_settings))
         self.orders = restock.restock_orders(self.visited, w.roster)
         self.reasons = restock.restock_reasons(self.visited)
         self.after = restock.on_hand_after_restock(self.low, self.orders)

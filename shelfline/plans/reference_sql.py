@@ -30,5 +30,6 @@ def reference_sql(name: str) -> str:
     head = "\n".join(lines).lstrip()
     derived = _read("derived").strip()
     derived = "\n".join(ln for ln in derived.splitlines() if not ln.lstrip().startswith("--"))
-    joiner = ",\n" if not head.upper().startswith("SELECT") else "\n"
-    return "WITH " + derived + joiner + body
+    if head.upper().startswith("WITH "):
+        return "WITH " + derived + ",\n" + head[len("WITH "):]
+    return "WITH " + derived + "\n" + head

@@ -103,8 +103,8 @@ class Workspace:
 
     @cached_property
     def scan_sales(self) -> DataFrame:
-        return facts.scan_sales(self.scan_lines, self.scan_codes, self.division_settings,
-                                self.fiscal_days)
+        return facts.scan_sales(self.scan_lines, self.parsed_ledger, self.catalog,
+                                self.division_settings, self.fiscal_days)
 
     # ------------------------------------------------------------ snapshots
     @cached_property
@@ -120,14 +120,9 @@ class Workspace:
         lines = snapshots.snapshot_lines(self.t.ytd_snapshots)
         return facts.snapshot_weekly_lines(lines, self.accepted_snapshots)
 
-    @cached_property
-    def snapshot_codes(self) -> DataFrame:
-        keys = self.snapshot_weekly.select("division", "store", F.col("upc").alias("upc11"))
-        return facts.resolve_item_codes(keys, self.parsed_ledger, self.catalog)
-
     @cached_property
     def snapshot_sales(self) -> DataFrame:
-        return facts.snapshot_sales(self.snapshot_weekly, self.snapshot_codes,
+        return facts.snapshot_sales(self.snapshot_weekly, self.parsed_ledger, self.catalog,
                                     self.division_settings, self.fiscal_days)
 
     # ------------------------------------------------------------ facts
