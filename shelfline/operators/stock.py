@@ -135,14 +135,35 @@ def on_hand(windowed: DataFrame, adjustments: DataFrame, catalog: DataFrame) ->
     out = out.select(*STOCK_KEY, "display_size", "season", "case_size",
                      deliveries_.alias("deliveries"), credit.alias("credit"),
                      total_sales.alias("total_sales"), adjustment.alias("adjustment"))
+    return with_case_qty(out)
+
+
+def with_case_qty(rows: DataFrame) -> DataFrame:
+    """(Re)compute on_hand and case_qty from the four stock parts."""
     on_hand_ = (F.col("deliveries") + F.col("credit") - F.col("total_sales") + F.col("adjustment"))
-    out = out.withColumn("on_hand", on_hand_.cast("bigint"))
+    out = rows.withColumn("on_hand", on_hand_.cast("bigint"))
     cases = F.round(F.col("on_hand").cast("decimal(20,0)") / F.col("case_size").cast("decimal(10,0)"), 2)
     return out.withColumn(
         "case_qty",
         F.when(F.col("on_hand") <= 0, F.lit(0)).otherwise(cases).cast("decimal(18,2)"))
 
 
+def apply_adjustments(stock: DataFrame, extra: DataFrame) -> DataFrame:
+    """Stock after appending ``extra`` adjustment rows (division, store, item_group, qty).
+
+    Adjustments are summed over all time with no filter and never create a
+    stock row, so appending some only moves the adjustment of existing rows:
+    one join of the stock table with the (small) new rows, instead of
+    aggregating every fact again.
+    """
+    add = extra.groupBy(*STOCK_KEY).agg(F.sum("qty").alias("_extra"))
+    rows = (stock.join(add, list(STOCK_KEY), "left")
+            .withColumn("adjustment",
+                        (F.col("adjustment") + F.coalesce("_extra", F.lit(0))).cast("bigint"))
+            .drop("_extra", "on_hand", "case_qty"))
+    return with_case_qty(rows).select(*ON_HAND_COLUMNS)
+
+
 # ------------------------------------------------------------- derived views
 
 def high_returns(stock: DataFrame, settings: DataFrame) -> DataFrame:

@@ -184,8 +184,14 @@ class Workspace:
         """The same workspace with this run's ghost write-offs appended to adjustments."""
         extra = stock.write_offs_as_adjustments(self.ghost_write_offs)
         adj = self.adjustments.select(*extra.columns).unionByName(extra)
-        return Workspace(self.spark, tables=self.t, as_of=self.as_of, adjustments=adj,
-                         staging=self.staging, parent=self, tag=f"{self.tag}_after_write_offs")
+        after = Workspace(self.spark, tables=self.t, as_of=self.as_of, adjustments=adj,
+                          staging=self.staging, parent=self, tag=f"{self.tag}_after_write_offs")
+        # Write-offs only move the adjustment of rows that exist, so stock
+        # after them is this stock plus the write-offs - no second pass over
+        # the facts.
+        after.__dict__["on_hand"] = after._stage(
+            "on_hand", stock.apply_adjustments(self.on_hand, extra))
+        return after
 
     # ------------------------------------------------------------ prices
     @cached_property
