@@ -240,4 +240,17 @@ on_hand AS (
                 ELSE ((200 * (deliveries + credit - total_sales + adjustment) + case_size) // (2 * case_size))::DECIMAL(18,0) / 100
            END::DECIMAL(18,2) AS case_qty
     FROM on_hand_base
+),
+report_ctx AS (
+    SELECT y.division, y.y, w.w - ds.week_lag AS w, w.n
+    FROM (SELECT division, max(vendor_year) AS y FROM sales_fact GROUP BY division) y
+    JOIN (SELECT s.division, arg_max(s.store_week, s.date) AS w, count(DISTINCT s.store_week) AS n
+          FROM sales_fact s JOIN (SELECT division, max(vendor_year) AS y FROM sales_fact GROUP BY division) m
+            ON m.division = s.division AND s.store_year = m.y GROUP BY s.division) w USING (division)
+    JOIN division_settings ds USING (division)
+),
+core_sales AS (
+    SELECT s.*, coalesce(c.category NOT IN ('Accessory', 'GM', 'Scrub')
+                         AND c.season IN ('AY', 'SS', 'FW'), false) AS core
+    FROM sales_fact s LEFT JOIN item_catalog c USING (code)
 )
