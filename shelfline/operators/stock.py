@@ -216,7 +216,8 @@ def inventory_age(stock: DataFrame, enriched: DataFrame, assignments: DataFrame,
            .withColumn("space", F.coalesce("_space", F.lit(0)).cast("decimal(18,2)"))
            .drop("_space"))
     fill = F.when(F.col("space") != 0, F.try_divide(F.col("case_qty"), F.col("space")))
-    return out.withColumn("fill", fill.cast("decimal(18,6)"))
+    return (out.withColumn("fill", fill.cast("decimal(18,6)"))
+            .select(*ON_HAND_COLUMNS, "last_sale", "last_delivery", "space", "fill"))
 
 
 def ghost_candidates(aged: DataFrame, settings: DataFrame, as_of: str) -> DataFrame:

@@ -253,4 +253,91 @@ core_sales AS (
     SELECT s.*, coalesce(c.category NOT IN ('Accessory', 'GM', 'Scrub')
                          AND c.season IN ('AY', 'SS', 'FW'), false) AS core
     FROM sales_fact s LEFT JOIN item_catalog c USING (code)
+),
+sheet_rows AS (
+    SELECT DISTINCT sheet_date, division, store_program_id, store, program_id, activity FROM program_sheet
+),
+sheet_origin AS (
+    SELECT store_program_id, arg_min(division, (sheet_date, division, store)) AS o_div,
+           arg_min(store, (sheet_date, division, store)) AS o_store
+    FROM sheet_rows GROUP BY store_program_id
+),
+sheet_move AS (
+    SELECT r.store_program_id, min(r.sheet_date) AS moved
+    FROM sheet_rows r JOIN sheet_origin o USING (store_program_id)
+    WHERE r.division <> o.o_div OR r.store <> o.o_store
+    GROUP BY r.store_program_id
+),
+sheet_kept AS (
+    SELECT r.* FROM sheet_rows r LEFT JOIN sheet_move m USING (store_program_id)
+    WHERE m.moved IS NULL OR r.sheet_date < m.moved
+),
+sheet_per_date AS (
+    SELECT store_program_id, sheet_date, division, store,
+           arg_max(program_id, (program_id, activity)) AS program_id,
+           arg_max(activity, (program_id, activity)) AS activity
+    FROM sheet_kept GROUP BY store_program_id, sheet_date, division, store
+),
+program_history AS (
+    SELECT store_program_id, sheet_date AS date_updated, division, store, program_id, activity
+    FROM (SELECT *, lag(program_id) OVER w AS p_prog, lag(activity) OVER w AS p_act,
+                 row_number() OVER w AS k
+          FROM sheet_per_date WINDOW w AS (PARTITION BY store_program_id ORDER BY sheet_date))
+    WHERE k = 1 OR p_prog IS DISTINCT FROM program_id OR p_act IS DISTINCT FROM activity
+),
+current_assign AS (
+    SELECT store_program_id, arg_max(division, date_updated) AS division,
+           arg_max(store, date_updated) AS store, arg_max(program_id, date_updated) AS program_id,
+           arg_max(activity, date_updated) AS activity
+    FROM program_history GROUP BY store_program_id
+),
+capacity_long AS (
+    SELECT program_id, display_size, slot, capacity::DECIMAL(18,2) AS capacity FROM (
+        SELECT program_id, 'Carded' AS display_size, 'AY' AS slot, cd_ay AS capacity FROM rack_layouts
+        UNION ALL SELECT program_id, 'Carded', 'SN', cd_sn FROM rack_layouts
+        UNION ALL SELECT program_id, 'Long Hanging Top', 'AY', lht_ay FROM rack_layouts
+        UNION ALL SELECT program_id, 'Long Hanging Top', 'SN', lht_sn FROM rack_layouts
+        UNION ALL SELECT program_id, 'Long Hanging Dress', 'AY', lhd_ay FROM rack_layouts
+        UNION ALL SELECT program_id, 'Long Hanging Dress', 'SN', lhd_sn FROM rack_layouts
+        UNION ALL SELECT program_id, 'Long Hanging Pants', 'AY', lhp_ay FROM rack_layouts
+        UNION ALL SELECT program_id, 'Long Hanging Pants', 'SN', lhp_sn FROM rack_layouts)
+),
+active_capacity AS (
+    SELECT a.division, a.store, l.display_size, l.slot, sum(l.capacity) AS capacity
+    FROM current_assign a JOIN capacity_long l USING (program_id)
+    WHERE a.activity = 'ACTIVE' GROUP BY ALL
+),
+group_dates AS (
+    SELECT division, store, item_group,
+           max(date) FILTER (WHERE kind = 'sale') AS last_sale,
+           max(date) FILTER (WHERE kind IN ('Invoice', 'Credit Memo')) AS last_delivery
+    FROM enriched GROUP BY ALL
+),
+inventory_age AS (
+    SELECT o.*, g.last_sale, g.last_delivery, coalesce(sp.space, 0)::DECIMAL(18,2) AS space,
+           CASE WHEN coalesce(sp.space, 0) <> 0 THEN (o.case_qty / sp.space)::DECIMAL(18,6) END AS fill
+    FROM on_hand o
+    LEFT JOIN group_dates g USING (division, store, item_group)
+    LEFT JOIN (SELECT division, store, display_size, sum(capacity) AS space FROM active_capacity GROUP BY ALL) sp
+        USING (division, store, display_size)
+),
+prices AS (
+    SELECT substr(name, 7) AS division, split_part(item, ' ', 1) AS code, value::DECIMAL(18,2) AS store_price
+    FROM (UNPIVOT price_sheet ON COLUMNS('^price_') INTO NAME name VALUE value)
+    WHERE value IS NOT NULL
+),
+warehouse_stock AS (
+    SELECT code, arg_max(on_hand, report_date) AS on_hand, max(report_date) AS report_date
+    FROM (SELECT report_date, split_part(label, ' ', 1) AS code, sum(on_hand) AS on_hand
+          FROM warehouse_report WHERE on_hand IS NOT NULL GROUP BY ALL)
+    WHERE code IN (SELECT code FROM item_catalog) GROUP BY code
+),
+approved AS (
+    SELECT p.division, p.code, c.display_size, c.item_group, p.store_price, w.on_hand::BIGINT AS on_hand,
+           c.case_size::INT AS case_size, c.season,
+           (w.on_hand // c.case_size + CASE WHEN 2 * (w.on_hand % c.case_size) > c.case_size THEN 1
+                 WHEN 2 * (w.on_hand % c.case_size) = c.case_size THEN (w.on_hand // c.case_size) % 2
+                 ELSE 0 END)::BIGINT AS cases
+    FROM prices p JOIN warehouse_stock w USING (code) JOIN item_catalog c USING (code)
+    WHERE p.store_price < 999
 )
