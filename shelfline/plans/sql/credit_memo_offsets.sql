@@ -1,6 +1,6 @@
 -- Offsets that reverse earlier write-offs as real credit memos arrive.
 WITH memos AS (
-    SELECT d.division, d.store, d.date, d.upc, d.code, d.num, d.qty, c.item_group
+    SELECT d.division, d.store, d.date, d.upc, d.code, d.num, coalesce(d.qty, 0) AS qty, c.item_group
     FROM deliveries d LEFT JOIN item_catalog c USING (code) WHERE d.type = 'Credit Memo'
 ), totals AS (SELECT division, store, item_group, sum(qty) AS s0 FROM stock_corrections GROUP BY ALL),
 run AS (

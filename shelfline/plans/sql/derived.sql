@@ -11,7 +11,10 @@ valid_settings AS (
 scan_latest AS (
     SELECT * FROM scan_feed
     QUALIFY row_number() OVER (PARTITION BY source_file, line_no
-                               ORDER BY loaded_at DESC, units DESC, net_amount DESC NULLS LAST) = 1
+                               ORDER BY loaded_at DESC, units DESC, net_amount DESC NULLS LAST,
+                                        feed NULLS LAST, division_label NULLS LAST, store NULLS LAST,
+                                        day NULLS LAST, store_year NULLS LAST, store_week NULLS LAST,
+                                        upc NULLS LAST) = 1
 ),
 scan_norm AS (
     SELECT s.*,
@@ -62,7 +65,7 @@ ledger_accepted AS (
     SELECT p.* FROM ledger_parsed p
     WHERE p.division IS NOT NULL
       AND p.division NOT IN (SELECT division FROM bad_transition)
-      AND NOT (p.type = 'Credit Memo' AND p.qty > 0)
+      AND NOT coalesce(p.type = 'Credit Memo' AND p.qty > 0, false)
       AND (p.source_file, p.line_no) NOT IN (SELECT (source_file, line_no) FROM season_bad)
 ),
 delivery_file AS (
@@ -70,12 +73,11 @@ delivery_file AS (
     FROM ledger_accepted GROUP BY ALL
 ),
 deliveries AS (
-    SELECT d.division, d.store, d.type, d.date, d.upc, d.code, d.num,
-           arg_max(d.qty, d.source_file)::BIGINT AS qty,
+    SELECT d.division, d.store, d.type, d.date, d.upc, d.code, d.num, d.qty::BIGINT AS qty,
            ds.transition_year, ds.transition_season
     FROM delivery_file d JOIN division_settings ds USING (division)
-    GROUP BY d.division, d.store, d.type, d.date, d.upc, d.code, d.num,
-             ds.transition_year, ds.transition_season
+    QUALIFY row_number() OVER (PARTITION BY d.division, d.store, d.type, d.date, d.upc, d.code, d.num
+                               ORDER BY d.source_file DESC) = 1
 ),
 code_by_store AS (
     SELECT division, store, substr(upc, 1, 11) AS upc11, code
@@ -273,10 +275,10 @@ sheet_kept AS (
     WHERE m.moved IS NULL OR r.sheet_date < m.moved
 ),
 sheet_per_date AS (
-    SELECT store_program_id, sheet_date, division, store,
-           arg_max(program_id, (program_id, activity)) AS program_id,
-           arg_max(activity, (program_id, activity)) AS activity
-    FROM sheet_kept GROUP BY store_program_id, sheet_date, division, store
+    SELECT store_program_id, sheet_date, division, store, program_id, activity
+    FROM sheet_kept
+    QUALIFY row_number() OVER (PARTITION BY store_program_id, sheet_date, division, store
+                               ORDER BY program_id DESC NULLS LAST, activity DESC NULLS LAST) = 1
 ),
 program_history AS (
     SELECT store_program_id, sheet_date AS date_updated, division, store, program_id, activity
@@ -286,10 +288,9 @@ program_history AS (
     WHERE k = 1 OR p_prog IS DISTINCT FROM program_id OR p_act IS DISTINCT FROM activity
 ),
 current_assign AS (
-    SELECT store_program_id, arg_max(division, date_updated) AS division,
-           arg_max(store, date_updated) AS store, arg_max(program_id, date_updated) AS program_id,
-           arg_max(activity, date_updated) AS activity
-    FROM program_history GROUP BY store_program_id
+    SELECT store_program_id, division, store, program_id, activity
+    FROM program_history
+    QUALIFY row_number() OVER (PARTITION BY store_program_id ORDER BY date_updated DESC) = 1
 ),
 capacity_long AS (
     SELECT program_id, display_size, slot, capacity::DECIMAL(18,2) AS capacity FROM (

@@ -2,8 +2,8 @@
 WITH v AS (SELECT DISTINCT source_file, line_no, units, net_amount, loaded_at FROM scan_feed),
 agg AS (
     SELECT source_file, line_no,
-           arg_min({'u': units, 'a': net_amount}, (loaded_at, units, net_amount)) AS f,
-           arg_max({'u': units, 'a': net_amount}, (loaded_at, units, net_amount)) AS l,
+           first({'u': units, 'a': net_amount} ORDER BY loaded_at, units, net_amount NULLS FIRST) AS f,
+           first({'u': units, 'a': net_amount} ORDER BY loaded_at DESC, units DESC, net_amount DESC NULLS LAST) AS l,
            count(DISTINCT (units, net_amount)) AS pairs
     FROM v GROUP BY ALL
 )

@@ -18,9 +18,14 @@ LINE_KEY = ("source_file", "line_no")
 
 
 def _version_order():
-    """Order of a line's versions, best first."""
+    """Order of a line's versions, best first.
+
+    Latest load, then larger units and amount; the remaining columns only
+    make the order total, so two differing versions never tie.
+    """
+    rest = ("feed", "division_label", "store", "day", "store_year", "store_week", "upc")
     return (F.col("loaded_at").desc(), F.col("units").desc(),
-            F.col("net_amount").desc_nulls_last())
+            F.col("net_amount").desc_nulls_last(), *[F.col(c).asc_nulls_last() for c in rest])
 
 
 def latest_versions(scan: DataFrame) -> DataFrame:

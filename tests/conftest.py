@@ -31,12 +31,11 @@ def spark():
     session.stop()
 
 
-@pytest.fixture(scope="session")
-def duck(data_dir):
-    """DuckDB with the sf0.01 tables registered as views under their names."""
+def duck_over(folder: str):
+    """DuckDB with the tables of ``folder`` registered as views under their names."""
     import duckdb
     con = duckdb.connect()
-    for path in glob.glob(f"{data_dir}/sf0.01/*.parquet"):
+    for path in glob.glob(f"{folder}/*.parquet"):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
