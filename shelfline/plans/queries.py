@@ -664,3 +664,12 @@ def streaming_ytd_ingest(spark: SparkSession, root: str, state: str | None = Non
     tables = Tables(spark, root)
     ingest.ytd_ingest(spark, tables, tables.path("ytd_snapshots"), st)
     return ingest.snapshot_sales_table(spark, st)
+
+
+# ------------------------------------------------------------------ weekly load
+
+def weekly_load_run(spark: SparkSession, root: str, store: str | None = None,
+                    as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Load the raw tables into versioned stored tables; inserted, updated, unchanged per table."""
+    from shelfline.plans import jobs
+    return jobs.load_week(spark, root, store or f"{new_stage_root(spark)}/warehouse", as_of)
