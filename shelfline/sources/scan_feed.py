@@ -17,13 +17,14 @@ from shelfline.functions import division_key, is_eleven_digits
 LINE_KEY = ("source_file", "line_no")
 
 
-def _version_order():
+def _version_order(columns):
     """Order of a line's versions, best first.
 
-    Latest load, then larger units and amount; the remaining columns only
-    make the order total, so two differing versions never tie.
+    Latest load, then larger units and amount; the remaining columns (those
+    present) only make the order total, so two differing versions never tie.
     """
-    rest = ("feed", "division_label", "store", "day", "store_year", "store_week", "upc")
+    rest = [c for c in ("feed", "division_label", "store", "day", "store_year", "store_week", "upc")
+            if c in columns]
     return (F.col("loaded_at").desc(), F.col("units").desc(),
             F.col("net_amount").desc_nulls_last(), *[F.col(c).asc_nulls_last() for c in rest])
 
@@ -34,7 +35,7 @@ def latest_versions(scan: DataFrame) -> DataFrame:
     Shuffles once on the line key; versions of one line are few, so the
     per-key sort stays small whatever the skew of other columns.
     """
-    w = Window.partitionBy(*LINE_KEY).orderBy(*_version_order())
+    w = Window.partitionBy(*LINE_KEY).orderBy(*_version_order(scan.columns))
     return (scan.withColumn("_v", F.row_number().over(w))
             .filter(F.col("_v") == 1).drop("_v"))
 
