@@ -244,3 +244,18 @@ def pick_matrix(orders: DataFrame) -> DataFrame:
          ["division", "item_group"], ["division"]],
         "division", "store", "store_name", "item_group")
         .agg(F.sum("cases").cast("bigint").alias("cases")))
+
+
+def pick_matrix_wide(orders: DataFrame, division: str, item_groups: list[str]) -> DataFrame:
+    """One division's pick sheet: a row per store, a column per item group, with a total.
+
+    ``item_groups`` lists the columns (a pivot needs its values named up
+    front; they are bounded by the catalog).  Rows are sorted descending on
+    the item columns, then by store.
+    """
+    rows = (orders.filter(F.col("division") == division)
+            .groupBy("store", "store_name").pivot("item_group", item_groups)
+            .agg(F.sum("cases").cast("bigint")).na.fill(0, subset=item_groups))
+    total = sum((F.col(f"`{g}`") for g in item_groups), F.lit(0)).cast("bigint")
+    order = [F.col(f"`{g}`").desc() for g in item_groups] + [F.col("store")]
+    return rows.withColumn("total", total).orderBy(*order)

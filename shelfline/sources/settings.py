@@ -89,3 +89,13 @@ def check_transition(settings: DataFrame) -> DataFrame:
     return (settings.filter(~ok)
             .select("division", F.lit("transition").alias("check"),
                     F.col("division").alias("key"), F.lit(None).cast("string").alias("detail")))
+
+
+def from_key_values(sheet: DataFrame, keys: list[str]) -> DataFrame:
+    """A key/value settings sheet (division, setting, value) as one wide row per division.
+
+    ``keys`` names the settings to keep, in order; a pivot needs them listed.
+    Values stay text here; ``load_settings`` types them.
+    """
+    return (sheet.groupBy("division").pivot("setting", keys)
+            .agg(F.first("value", ignorenulls=True)))

@@ -151,3 +151,24 @@ def test_program_history_records_changes_only(spark):
                  for r in sheets.program_history(sheet).collect())
     # id 8 moved to another store on the second sheet: rows from the move on are left out
     assert got == [(7, d1, "P1"), (7, d3, "P2"), (8, d1, "P3")]
+
+
+def test_pick_matrix_wide_pivots_one_division(spark):
+    from shelfline.operators import restock
+    orders = spark.createDataFrame(
+        [("d", 1, "A1", "G1", 1), ("d", 1, "A1", "G1", 1), ("d", 2, "B2", "G2", 1),
+         ("e", 3, "C3", "G1", 1)],
+        "division string, store bigint, store_name string, item_group string, cases int")
+    got = [(r.store, r.G1, r.G2, r.total)
+           for r in restock.pick_matrix_wide(orders, "d", ["G1", "G2"]).collect()]
+    assert got == [(1, 2, 0, 2), (2, 0, 1, 1)]
+
+
+def test_settings_from_key_values(spark):
+    from shelfline.sources import settings
+    sheet = spark.createDataFrame(
+        [("d", "week_lag", "1"), ("d", "ay_time", "2"), ("e", "week_lag", "0")],
+        "division string, setting string, value string")
+    got = {r.division: (r.week_lag, r.ay_time)
+           for r in settings.from_key_values(sheet, ["week_lag", "ay_time"]).collect()}
+    assert got == {"d": ("1", "2"), "e": ("0", None)}
