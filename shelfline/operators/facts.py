@@ -287,3 +287,42 @@ def loaded_weeks(sales_fact: DataFrame, accepted: DataFrame) -> DataFrame:
     """Weeks each division has loaded: weeks of the fact rows plus snapshot coverage."""
     fact_weeks = sales_fact.select("division", "store_year", "store_week")
     return fact_weeks.unionByName(snapshot_loaded_weeks(accepted)).distinct()
+
+
+def retailer_week_lookup(rows: DataFrame, fiscal_days: DataFrame) -> DataFrame:
+    """Rows with (retail_year, retail_week) dated: the week's last day and its vendor week.
+
+    The calendar has one row per day, so the per-week table is bounded and
+    broadcast.
+    """
+    weeks = F.broadcast(fiscal_days.groupBy(
+        F.col("retail_year").cast("int").alias("retail_year"),
+        F.col("retail_week").cast("int").alias("retail_week"))
+        .agg(F.max(F.struct("date", "vendor_year", "vendor_week")).alias("_d"))
+        .select("retail_year", "retail_week", F.col("_d.date").alias("date"),
+                F.col("_d.vendor_year").cast("int").alias("vendor_year"),
+                F.col("_d.vendor_week").cast("int").alias("vendor_week")))
+    return rows.join(weeks, ["retail_year", "retail_week"], "left")
+
+
+def check_previous_snapshot(accepted: DataFrame, stored_sales: DataFrame) -> DataFrame:
+    """Snapshots whose previous snapshot week is not the division's latest stored week.
+
+    ``accepted`` holds snapshot files with ``end_year`` and ``prev_week``;
+    the latest stored week of a division is the store_week of its latest
+    stored sale in that year, before the snapshot's own week.  A snapshot
+    without a previous one (week 0) needs no stored sales of its year.
+    """
+    latest = (stored_sales.join(accepted.select("division", F.col("end_year").alias("store_year"),
+                                                "end_week", "source_file"),
+                                ["division", "store_year"], "inner")
+              .filter(F.col("store_week") < F.col("end_week"))
+              .groupBy("source_file")
+              .agg(F.max_by("store_week", F.struct("date", "store_week")).alias("_stored_week")))
+    stored = F.coalesce(F.col("_stored_week"), F.lit(0))
+    return (accepted.join(latest, "source_file", "left")
+            .filter(F.col("prev_week") != stored)
+            .select("division", F.lit("previous_snapshot").alias("check"),
+                    F.col("source_file").alias("key"),
+                    F.concat_ws(" ", F.lit("previous"), F.col("prev_week").cast("string"),
+                                F.lit("stored"), stored.cast("string")).alias("detail")))

@@ -172,3 +172,28 @@ def test_settings_from_key_values(spark):
     got = {r.division: (r.week_lag, r.ay_time)
            for r in settings.from_key_values(sheet, ["week_lag", "ay_time"]).collect()}
     assert got == {"d": ("1", "2"), "e": ("0", None)}
+
+
+def test_retailer_week_lookup_dates_the_week(spark):
+    from shelfline.operators import facts
+    cal = spark.createDataFrame(
+        [(dt.date(2024, 3, 3) + dt.timedelta(days=i), 2024, 10 + i // 7, 2024, 6 + i // 7)
+         for i in range(14)],
+        "date date, vendor_year int, vendor_week int, retail_year int, retail_week int")
+    rows = spark.createDataFrame([(2024, 7), (2024, 9)], "retail_year int, retail_week int")
+    got = sorted((r.retail_week, r.date, r.vendor_week)
+                 for r in facts.retailer_week_lookup(rows, cal).collect())
+    assert got == [(7, dt.date(2024, 3, 16), 11), (9, None, None)]
+
+
+def test_previous_snapshot_must_follow_the_stored_week(spark):
+    from shelfline.operators import facts
+    accepted = spark.createDataFrame(
+        [("f10", "d", 2024, 10, 9), ("f12", "d", 2024, 12, 10), ("f1", "e", 2024, 1, 0)],
+        "source_file string, division string, end_year int, end_week int, prev_week int")
+    sales = spark.createDataFrame(
+        [("d", 2024, 9, dt.date(2024, 3, 2)), ("d", 2024, 11, dt.date(2024, 3, 16))],
+        "division string, store_year int, store_week int, date date")
+    got = {r.key: r.detail for r in facts.check_previous_snapshot(accepted, sales).collect()}
+    # f12 follows week 10, but week 11 is already stored
+    assert got == {"f12": "previous 10 stored 11"}
