@@ -84,3 +84,16 @@ def cumulative_ranged(df: DataFrame) -> DataFrame:
                     F.try_to_date(F.trim(F.col("_parts").getItem(0)), "MM.dd.yy").alias("origin"),
                     F.try_to_date(F.trim(F.col("_parts").getItem(1)), "MM.dd.yy").alias("end"),
                     "sales_ytd", "units_ytd"))
+
+
+def check_manufacturer(df: DataFrame, vendor: str, column: str = "manufacturer") -> DataFrame:
+    """Lines of a multi-vendor feed that do not carry the vendor's name.
+
+    Violation rows (division, check, key, detail); every line is tested, not
+    only the first.
+    """
+    key = F.concat_ws(":", F.col("source_file"), F.col("line_no").cast("string"))
+    return (df.filter(~F.col(column).eqNullSafe(F.lit(vendor)))
+            .select(division_key(F.col("division_label")).alias("division"),
+                    F.lit("manufacturer").alias("check"), key.alias("key"),
+                    F.col(column).alias("detail")))

@@ -47,3 +47,13 @@ def test_cumulative_ranged_sums_split_lines_and_parses_the_range(spark):
     rows = layouts.cumulative_ranged(df).collect()
     assert [(r.store, r.origin, r.end, r.sales_ytd, r.units_ytd) for r in rows] == [
         (101, dt.date(2024, 1, 1), dt.date(2024, 3, 9), Decimal("6.50"), 3)]
+
+
+def test_check_manufacturer_reports_every_foreign_line(spark):
+    # made-up vendor names
+    df = spark.createDataFrame(
+        [("f", 1, "LAKESHORE", "ACME APPAREL"), ("f", 2, "LAKESHORE", "OTHER CO"),
+         ("f", 3, "LAKESHORE", None)],
+        "source_file string, line_no int, division_label string, manufacturer string")
+    got = sorted(r.key for r in layouts.check_manufacturer(df, "ACME APPAREL").collect())
+    assert got == ["f:2", "f:3"]
