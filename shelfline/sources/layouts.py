@@ -97,3 +97,31 @@ def check_manufacturer(df: DataFrame, vendor: str, column: str = "manufacturer")
             .select(division_key(F.col("division_label")).alias("division"),
                     F.lit("manufacturer").alias("check"), key.alias("key"),
                     F.col(column).alias("detail")))
+
+
+def banner_dated(df: DataFrame, banner_date: F.Column | str = "banner_date") -> DataFrame:
+    """A feed dated by its banner, with the UPC leading the item text.
+
+    Input: ``store``, ``item`` (the 11-digit UPC, then a description),
+    ``units``, ``net_amount`` and the date read from the file's banner
+    (``banner_date``, joined onto its rows).  Rows without a store drop.
+    """
+    day = F.col(banner_date) if isinstance(banner_date, str) else banner_date
+    return (df.filter(F.col("store").isNotNull())
+            .select("store", F.substring(F.trim(F.col("item")), 1, 11).alias("upc"),
+                    day.alias("day"), F.col("units").cast("bigint").alias("units"),
+                    F.col("net_amount").cast("decimal(14,2)").alias("net_amount")))
+
+
+def multi_banner(df: DataFrame) -> DataFrame:
+    """A daily feed of several banners: separator rows drop, and so do empty lines.
+
+    Input: ``store``, ``upc``, ``day``, ``units``, ``net_amount``.  A row
+    of dashes (no day) separates banners; lines count only when both amount
+    and units are non-zero.  Routing stores to divisions is ``route_stores``.
+    """
+    return (df.filter(F.col("day").isNotNull() & ~F.trim(F.col("upc")).rlike("^-+$"))
+            .filter((F.col("net_amount") != 0) & (F.col("units") != 0))
+            .select("store", F.trim("upc").alias("upc"), "day",
+                    F.col("units").cast("bigint").alias("units"),
+                    F.col("net_amount").cast("decimal(14,2)").alias("net_amount")))
