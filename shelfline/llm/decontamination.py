@@ -48,6 +48,8 @@ class Windows:
 
     def find(self, stream: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(window, start) of every match in a stream of word numbers; 0 is any other word."""
+        if not len(self.terms):
+            return np.empty(0, np.int64), np.empty(0, np.int64)
         frequency = np.bincount(stream, minlength=len(self.numbers) + 1)
         used = self.terms > 0
         rarity = np.argsort(np.where(used, frequency[self.terms], np.iinfo(np.int64).max), axis=1, kind="stable")

@@ -20,38 +20,56 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-CHUNK_CHARS = 32_768
+# Texts longer than this are encoded in chunks; others fall into pieces that need encoding only once.
+HUGE_CHARS = 65_536
+CHUNK_CHARS = 8_192
 OVERLAP_CHARS = 256
 # White space that all tokenizer files treat as such, and the pieces of a text that begin with it.
 WHITE = " \t\n\r\x0b\x0c"
 PIECE = re.compile(r"[ \t-\r]*[^ \t-\r]+|[ \t-\r]+")
 # Pieces whose counts a worker remembers; at the limit it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 1_500_000
 
 
 class TokenCounter:
     """Counts the tokens of texts with one tokenizer file, without added special tokens."""
 
-    def __init__(self, definition: str, chunk: int = CHUNK_CHARS, overlap: int = OVERLAP_CHARS):
+    def __init__(self, definition: str, huge: int = HUGE_CHARS, chunk: int = CHUNK_CHARS, overlap: int = OVERLAP_CHARS):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.chunk, self.overlap, self.known = chunk, overlap, {}
+        self.huge, self.chunk, self.overlap, self.known = huge, chunk, overlap, {}
+        # If a tokenizer drops white space, words count alike whatever stands before them.
+        self.drops_white = not self.tokenizer.encode(WHITE, add_special_tokens=False).ids
+
+    def pieces(self, text: str) -> list[str]:
+        if not self.drops_white:
+            return PIECE.findall(text)
+        for white in WHITE[1:]:
+            text = text.replace(white, " ")
+        return text.split(" ")
+
+    def learn(self, pieces: list[str]) -> None:
+        """Encode pieces and remember their counts."""
+        for at in range(0, len(pieces), 10_000):
+            some = pieces[at:at + 10_000]
+            encoded = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            self.known.update(zip(some, map(len, encoded)))
 
     def counts(self, texts: list[str]) -> list[int]:
-        pieces = [PIECE.findall(t) if len(t) <= self.chunk else None for t in texts]
+        split = [self.pieces(t) if len(t) <= self.huge else None for t in texts]
         if len(self.known) > REMEMBERED:
             self.known = {}
-        new = list({p for found in pieces if found for p in found if p not in self.known})
-        for at in range(0, len(new), 10_000):
-            some = new[at:at + 10_000]
-            encoded = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            self.known.update(zip(some, map(len, encoded)))
-        count = self.known.__getitem__
-        return [sum(map(count, found)) if found is not None else self.spliced(text)
-                for text, found in zip(texts, pieces)]
-
-    def _encode(self, text: str, start: int, end: int) -> tuple[np.ndarray, np.ndarray]:
+        new = {p for found in split if found for p in found if p not in self.known}
+        # Full stops and commas after a letter or digit are tokens of their own, so the word before them is looked up.
+        ended = {p: (word, p[len(word):]) for p in new if (word := p.rstrip(".,")) != p and word[-1:].isalnum()}
+        parts = {part for both in ended.values() for part in both if part not in self.known}
+        self.learn(list(parts | (new - ended.keys())))
+        self.known.update({p: self.known[word] + self.known[end] for p, (word, end) in ended.items()})
+        return [sum(map(self.known.__getitem__, found)) if found is not None else self.spliced(text)
+                for text, found in zip(texts, split)]
+
+    def _encode(self, text: str, start: int, end: int) -> tuple[np.ndarray, ...]:
         """Where the tokens of text[start:end] start and end in the whole text."""
         spans = self.tokenizer.encode(text[start:end], add_special_tokens=False).offsets
         return tuple(np.array(spans, dtype=np.int64).reshape(-1, 2).T + start)

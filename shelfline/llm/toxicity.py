@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 from itertools import product
 
 import numpy as np
@@ -68,25 +69,30 @@ class Grammar:
         for words, symbol in ((ADDRESSED, TARGET), (NEGATIONS, NEGATION), (REPORTING, REPORT), (THREATS, THREAT)):
             self.fixed.update(dict.fromkeys(words, symbol))
 
+        starts = sorted(s[:-1] for s in self.stems if s[-1] == "*")
+        words = sorted({s for s in self.stems if s[-1] != "*"} | set(THREATS))
+        either = "|".join(filter(None, ["|".join(starts), rf"(?:{'|'.join(words)})(?![^\W\d_])"]))
+        self.trigger = re.compile(rf"(?<![^\W\d_])(?:{either})")
+
     def symbol(self, token: str) -> int:
-        if any(s in self.stems for s in stems_of(token)):
+        if token in self.stems or any(f"{token[:n]}*" in self.stems for n in STEM_LETTERS):
             return INSULT
         return self.fixed.get(token, 0)
 
     def matches(self, text: str | None) -> list[int]:
         """Insults and threats by the state of their clause: threats first, 8 counts each."""
-        tokens = TOKEN.findall((text or "").lower())
+        text = (text or "").lower()
+        if not self.trigger.search(text):
+            return [0] * 16
+        tokens = TOKEN.findall(text)
         if len(self.symbols) > REMEMBERED:
             self.symbols = {}
         known = self.symbols
-        for token in set(tokens) - known.keys():
-            known[token] = self.symbol(token)
-        counts = [0] * 16
-        if not any(known[t] >= THREAT for t in set(tokens)):
-            return counts
-        clause, state = [], 0
-        for symbol in filter(None, map(known.__getitem__, [*tokens, "."])) if "." in known else [
-                *filter(None, map(known.__getitem__, tokens)), END]:
+        for token in set(tokens):
+            if token not in known:
+                known[token] = self.symbol(token)
+        counts, clause, state = [0] * 16, [], 0
+        for symbol in [*filter(None, map(known.__getitem__, tokens)), END]:
             if symbol >= THREAT:
                 clause.append(symbol)
             elif symbol == END:  # the whole clause counts, whatever the order of its words
@@ -101,7 +107,7 @@ class Grammar:
 
 
 def stems_of(word: str) -> set[str]:
-    """The word's beginnings, marked with a star, and the word itself."""
+    """The word itself and its beginnings; a star marks those."""
     return {f"{word[:n]}*" for n in STEM_LETTERS if len(word) >= n} | {word}
 
 
@@ -127,22 +133,21 @@ def choose_stems(seen: pd.DataFrame, least: int = LEAST_DOCS) -> list[str]:
     ``seen`` has stem, toxic (the toxic documents with it) and clean (how many others have it).
     Counting only documents that no chosen stem explains keeps out words that copies share by chance.
     """
-    holders = defaultdict(set)
-    stems = [(stem, set(docs), clean) for stem, docs, clean in zip(seen["stem"], seen["toxic"], seen["clean"])]
-    for number, (_, docs, _) in enumerate(stems):
-        for doc in docs:
-            holders[doc].add(number)
-    left = Counter({n: len(docs) - 10 * clean for n, (_, docs, clean) in enumerate(stems)})
+    docs_with = {stem: set(docs) for stem, docs in zip(seen["stem"], seen["toxic"])}
+    clean = dict(zip(seen["stem"], seen["clean"]))
+    explained: set[int] = set()
+    # What a stem adds only falls as others are chosen: the best is known once its figure is fresh.
+    queue = [(10 * clean[stem] - len(docs), -len(stem), stem) for stem, docs in docs_with.items()]
+    heapify(queue)
     chosen = []
-    while left:
-        best = max(left, key=lambda n: (left[n], len(stems[n][0]), stems[n][0]))
-        if left[best] < least:
-            break
-        chosen.append(stems[best][0])
-        for doc in stems[best][1]:
-            for number in holders.pop(doc, ()):
-                left[number] -= 1
-        del left[best]
+    while queue and -queue[0][0] >= least:
+        _, length, stem = heappop(queue)
+        now = 10 * clean[stem] - len(docs_with[stem] - explained)
+        if queue and (now, length, stem) > queue[0]:
+            heappush(queue, (now, length, stem))
+        elif -now >= least:
+            chosen.append(stem)
+            explained |= docs_with[stem]
     return chosen
 
 
