@@ -26,6 +26,8 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 CHARS_AT_ONCE = 4_000_000
 DOCS_IN_BLOCK = 1024
+# Documents from which on a token's pairs are counted all at once.
+MANY_DOCS = 24
 # What verifying a candidate costs, in postings read.
 VERIFY_COST = 20
 ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
@@ -157,7 +159,14 @@ def shared_counts(doc: np.ndarray, token: np.ndarray, docs: int) -> np.ndarray:
     first = np.flatnonzero(np.concatenate([[True], token[1:] != token[:-1]]))
     length = np.diff(np.concatenate([first, [len(token)]]))
     counts = np.zeros(docs * docs, dtype=np.int32)
-    for size in np.unique(length[length > 1]):
+    many = np.flatnonzero(length > MANY_DOCS)
+    for at in range(0, len(many), 2048):  # tokens that many documents have: as a product of matrices
+        some = many[at:at + 2048]
+        has = np.zeros((docs, len(some)), dtype=np.float32)
+        for column, token_number in enumerate(some):
+            has[doc[first[token_number]:first[token_number] + length[token_number]], column] = 1
+        counts += (has @ has.T).astype(np.int32).ravel()
+    for size in np.unique(length[(length > 1) & (length <= MANY_DOCS)]):
         starts = first[length == size]
         step = max(1, 2_000_000 // int(size) ** 2)
         for at in range(0, len(starts), step):

@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.session import new_stage_root, stage
+
 # Words that steer the grammar, in English, German, French and Spanish.
 ADDRESSED = "you your yours yourself u du dich dir dein ihr euch tu toi te vous votre tú ti usted ustedes vosotros".split()
 NEGATIONS = "not no never none nor cannot nicht kein keine nie niemals pas jamais aucun nunca jamás ningún tampoco".split()
@@ -30,7 +32,7 @@ CLAUSE_END = frozenset(".,;:!?\n\"")
 # Symbols that the machines read.
 END, TARGET, NEGATION, REPORT, THREAT, INSULT = range(1, 7)
 # Labelled documents to learn from at most: those whose hashes come first.
-TRAINING_DOCS = 12_000
+TRAINING_DOCS = 8_000
 # Letters that stems may have, besides whole words, and toxic documents that a stem must explain.
 STEM_LETTERS = range(4, 9)
 LEAST_DOCS = 3
@@ -160,25 +162,30 @@ def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCS) -> Gram
     """Learn insults and weights from at most ``most`` labelled documents that aren't held out."""
     usable = labels.filter(~held_out(F.col("doc_id")) & F.col("toxic").isNotNull())
     sample = usable.select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    taught = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").distinct()  # at most ``most`` ids
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        toxic, clean = defaultdict(list), Counter()
-        for batch in batches:
-            for doc, text, label in zip(batch["doc_id"], batch["text"], batch["toxic"]):
-                words = set(TOKEN.findall((text or "").lower())) - CLAUSE_END
-                for stem in set().union(*map(stems_of, words)):
-                    if label == 1:
-                        toxic[stem].append(doc)
-                    else:
-                        clean[stem] += 1
-        stems = [*toxic.keys() | clean.keys()]
-        yield pd.DataFrame({"stem": stems, "toxic": [toxic.get(s, []) for s in stems], "clean": [clean[s] for s in stems]})
-
-    seen = (taught.mapInPandas(count, "stem string, toxic array<long>, clean long").groupBy("stem")
-            .agg(F.flatten(F.collect_list("toxic")).alias("toxic"), F.sum("clean").alias("clean"))
-            .filter(F.size("toxic") - 10 * F.col("clean") >= LEAST_DOCS))
-    grammar = Grammar(choose_stems(seen.toPandas().sort_values("stem")))
+    taught = stage(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").distinct()  # at most ``most`` ids
+                   .repartition(docs.sparkSession.sparkContext.defaultParallelism), f"{new_stage_root(docs.sparkSession)}/taught")
+
+    def holders(known: frozenset[str] | None):
+        """Documents with each stem (of ``known``, if given) and their number, batch by batch."""
+        def hold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                held = defaultdict(list)
+                for doc, text in zip(batch["doc_id"], batch["text"]):
+                    words = set(TOKEN.findall((text or "").lower())) - CLAUSE_END
+                    stems = set().union(*map(stems_of, words))
+                    for stem in stems if known is None else stems & known:
+                        held[stem].append(doc)
+                yield pd.DataFrame({"stem": [*held], "docs": [*held.values()]})
+
+        return hold
+
+    schema = "stem string, docs array<long>"
+    toxic = (taught.filter("toxic = 1").mapInPandas(holders(None), schema).groupBy("stem")
+             .agg(F.flatten(F.collect_list("docs")).alias("toxic")).filter(F.size("toxic") >= LEAST_DOCS).toPandas())
+    clean = (taught.filter("toxic <> 1").mapInPandas(holders(frozenset(toxic["stem"])), schema).groupBy("stem")
+             .agg(F.sum(F.size("docs")).alias("clean")).toPandas())
+    seen = toxic.merge(clean, on="stem", how="left").fillna({"clean": 0}).sort_values("stem")
+    grammar = Grammar(choose_stems(seen))
     learned = matched(taught, grammar, ["toxic"]).select("toxic", "matches").toPandas()
     if len(learned):
         grammar.weights = fit_weights(np.stack(learned["matches"]), learned["toxic"].to_numpy(dtype=float))
