@@ -100,7 +100,7 @@ def feed_load_audit(scan: DataFrame, counted_lines: DataFrame) -> DataFrame:
              .agg(F.count(F.lit(1)).alias("lines"),
                   F.count(F.when(F.col("_versions") > 1, F.lit(1))).alias("restated")))
     distinct_versions = versions.groupBy("source_file").agg(F.count(F.lit(1)).alias("_distinct"))
-    refused = (counted_lines.filter(~F.col("division_ok") | ~F.col("upc_ok"))
+    refused = (counted_lines.filter(~F.col("division_ok") | ~F.length("upc11").eqNullSafe(11))
                .groupBy("source_file").agg(F.count(F.lit(1)).alias("refused")))
     return (per_file.join(lines, "source_file", "left").join(distinct_versions, "source_file", "left")
             .join(refused, "source_file", "left")

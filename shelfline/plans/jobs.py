@@ -143,8 +143,8 @@ def load_week(spark: SparkSession, raw_root: str, store: str, as_of: str) -> Dat
     memo_key = ["division", "store", "date", "upc", "code", "num"]
     memos = batch.filter(F.col("type") == "Credit Memo")
     if stored is not None:
-        memos = memos.join(stored.filter(F.col("type") == "Credit Memo").select(*memo_key),
-                           memo_key, "left_anti")
+        memos = merge.join_by_key(
+            memos, stored.filter(F.col("type") == "Credit Memo").select(*memo_key), memo_key, "left_anti")
     memos = memos.join(t.item_catalog.select("code", "item_group"), "code", "left")
     adjustments = run.merge("adjustments", t.stock_corrections.select(*ADJUSTMENT_COLUMNS))
     found = offsets.credit_memo_offsets(memos, adjustments)

@@ -97,8 +97,8 @@ def credit_memo_batch(ws: Workspace, cutoff_file: str | None) -> DataFrame:
     stored = facts.deliveries(stored_lines, ws.division_settings)
     batch = facts.deliveries(batch_lines, ws.division_settings)
     key = ["division", "store", "date", "upc", "code", "num"]
-    memos = (batch.filter(F.col("type") == "Credit Memo")
-             .join(stored.filter(F.col("type") == "Credit Memo").select(*key), key, "left_anti"))
+    memos = merge.join_by_key(batch.filter(F.col("type") == "Credit Memo"),
+                              stored.filter(F.col("type") == "Credit Memo").select(*key), key, "left_anti")
     return (memos.join(ws.catalog.select("code", "item_group"), "code", "left")
             .select(*key, "qty", "item_group"))
 

@@ -28,6 +28,7 @@ def internal_parts(run) -> dict[str, DataFrame]:
     return {
         "restock_orders": run.orders,
         "pick_matrix": run.picks,
+        "on_hand": run.stock,
         "on_hand_after_restock": run.after,
         "restock_reasons": run.reasons,
         "bucket_space": space.bucket_space(run.stock, w.assignments, w.layouts),

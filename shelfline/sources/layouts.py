@@ -24,21 +24,21 @@ def _all_or_null(cols: list[str]) -> F.Column:
     return total
 
 
-def daily_wide(df: DataFrame, week_start: F.Column | str = "week_start") -> DataFrame:
+def daily_wide(df: DataFrame, header_date: F.Column | str = "header_date") -> DataFrame:
     """A week per row with seven daily unit and sales columns, to one line per row.
 
     Input: ``store``, ``upc``, ``units_1`` .. ``units_7`` and ``sales_1`` ..
-    ``sales_7`` (Sunday first) and the week's first day (``week_start``, a
-    value from the file header joined onto its rows).  A blank day makes the
+    ``sales_7`` (Sunday first) and ``header_date``, the date that the file's
+    header names, joined onto its rows.  A blank day makes the
     week's sum blank; the file's total row (no store, or upc ``TOTAL``) drops.
-    The line is dated on the week's Saturday, as weekly feeds are.
+    The line bears the header's date as it is.
     """
-    start = F.col(week_start) if isinstance(week_start, str) else week_start
+    dated = F.col(header_date) if isinstance(header_date, str) else header_date
     units = _all_or_null([f"units_{i}" for i in range(1, DAYS + 1)])
     sales = _all_or_null([f"sales_{i}" for i in range(1, DAYS + 1)])
     return (df.filter(F.col("store").isNotNull() & ~F.upper(F.trim("upc")).eqNullSafe("TOTAL"))
             .select("store", F.trim("upc").alias("upc"),
-                    F.date_add(start, DAYS - 1).alias("day"),
+                    dated.alias("day"),
                     units.cast("bigint").alias("units"),
                     sales.cast("decimal(14,2)").alias("net_amount")))
 
@@ -54,7 +54,7 @@ def fiscal_week(df: DataFrame, retail_calendar: DataFrame) -> DataFrame:
     row per day, so it is broadcast).
     """
     words = F.split(F.trim(F.col("week_name")), r"\s+")
-    tail = F.array_join(F.slice(words, 9, 1000), " ")
+    tail = F.array_join(F.slice(words, F.lit(9), F.greatest(F.size(words) - 8, F.lit(0))), " ")
     week_ends = F.broadcast(retail_calendar.groupBy("retail_year", "retail_week")
                             .agg(F.max("date").alias("day")))
     return (df.select(division_key(F.col("division_label")).alias("division"),

@@ -16,7 +16,7 @@ def test_daily_wide_sums_the_week_and_blanks_on_a_blank_day(spark):
     schema = ("store bigint, upc string, " + ", ".join(f"units_{i} bigint" for i in range(1, 8)) + ", "
               + ", ".join(f"sales_{i} decimal(14,2)" for i in range(1, 8)))
     df = spark.createDataFrame([full, blank, total], schema).selectExpr(
-        *cols, "DATE'2024-03-03' AS week_start")
+        *cols, "DATE'2024-03-09' AS header_date")
     got = {r.store: (r.day, r.units, r.net_amount) for r in layouts.daily_wide(df).collect()}
     assert got == {101: (dt.date(2024, 3, 9), 7, Decimal("14.00")),
                    102: (dt.date(2024, 3, 9), None, Decimal("14.00"))}
