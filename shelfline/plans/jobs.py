@@ -8,6 +8,10 @@ it reads, a failed load leaves the previous version intact, and a replayed
 batch yields a version equal to the last.  Fact tables are partitioned by
 division.
 
+Exports arrive in pieces: lines come late, are restated or build on last week's snapshot.
+So each load first adds its new lines to those kept below ``<store>/_lines`` and derives the
+facts from all of them; the stored facts equal those of one load of everything.
+
 Order matters where the data says so: credit-memo offsets are appended to
 the adjustments before the deliveries they answer are written, and loaded
 weeks are recorded only after the sales they cover.
@@ -24,8 +28,9 @@ from pyspark.sql import functions as F
 from shelfline.operators import facts, merge, offsets, stock
 from shelfline.plans.workspace import Workspace
 from shelfline.sources import settings as settings_src
-from shelfline.sources import sheets
+from shelfline.sources import sheets, snapshots
 from shelfline.sources.sheets import LAYOUT_COLUMNS
+from shelfline.sources.tables import Tables
 
 # Stored table -> (key, partition columns).
 TABLES = {
@@ -81,13 +86,33 @@ class Load:
         self.run_id = uuid.uuid4().hex
         self.counts: list[DataFrame] = []
 
-    def merge(self, table: str, batch: DataFrame) -> DataFrame:
-        """Upsert ``batch`` into ``table``; writes the next version and returns it."""
+    def all_lines(self, table: str, batch: DataFrame) -> DataFrame:
+        """Keep the lines of ``batch`` that aren't stored yet; returns all stored ones."""
+        path = f"{self.store}/_lines/{table}"
+        fs, folder = _fs(self.spark, path)
+        if fs.exists(folder):
+            stored = self.spark.read.parquet(f"{path}/*").select(*batch.columns)
+            if table == "ytd_snapshots":
+                batch = _later_snapshots(batch, stored)
+            else:
+                key = ("source_file", "line_no") if table == "ledger_lines" else batch.columns
+                batch = merge.join_by_key(batch, stored, key, "left_anti")
+        batch.write.mode("errorifexists").parquet(f"{path}/{self.run_id}")
+        return self.spark.read.parquet(f"{path}/*").select(*batch.columns)
+
+    def merge(self, table: str, batch: DataFrame, complete: bool = False) -> DataFrame:
+        """Upsert ``batch`` into ``table``; writes the next version and returns it.
+
+        A ``complete`` batch holds every key there is: stored keys that it lacks, which
+        restated lines have left, go.
+        """
         key, parts = TABLES[table]
         current = read_table(self.spark, self.store, table)
         if current is not None:
             current = current.select(*batch.columns)
         merged = merge.keyed_merge(current, batch, key)
+        if complete:
+            merged = merged.filter(F.col("action") != "keep")
         v = latest_version(self.spark, self.store, table)
         path = f"{self.store}/{table}/v={0 if v is None else v + 1}"
         writer = merged.drop("action").write.mode("errorifexists")
@@ -110,11 +135,26 @@ class Load:
         return reduce(DataFrame.unionByName, self.counts)
 
 
+def _later_snapshots(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """Snapshot files that end after all stored ones of their division and year.
+
+    Earlier weeks are already loaded, as part of a later difference if not on their own.
+    """
+    year = ["division", "end_year"]
+    last = (snapshots.snapshot_files(stored).filter("origin_ok").groupBy(*year)
+            .agg(F.max("end_week").alias("_last")))
+    loaded = snapshots.snapshot_files(batch).join(last, year).filter("end_week <= _last")
+    return batch.join(loaded.select("source_file"), "source_file", "left_anti").select(*batch.columns)
+
+
 def load_week(spark: SparkSession, raw_root: str, store: str, as_of: str) -> DataFrame:
     """Load one folder of raw exports; returns insert/update/unchanged counts per table."""
     run = Load(spark, store)
-    ws = Workspace(spark, raw_root, as_of=as_of)
-    t = ws.t
+    t = Tables(spark, raw_root)
+    new = Workspace(spark, tables=t, as_of=as_of)
+    ws = Workspace(spark, as_of=as_of, tables=t.with_overrides(**{
+        name: run.all_lines(name, t.table(name))
+        for name in ("scan_feed", "ytd_snapshots", "ledger_lines", "program_sheet")}))
 
     # Settings: divisions without exactly one season mode are refused and reported.
     run.report("season_mode", settings_src.check_season_mode(t.division_settings))
@@ -124,7 +164,7 @@ def load_week(spark: SparkSession, raw_root: str, store: str, as_of: str) -> Dat
     run.merge("item_sizes", t.item_catalog.filter(F.col("size").isNotNull())
               .select("code", "size").dropDuplicates(["code"]))
     run.merge("stores", ws.roster)
-    run.report("program_identity", sheets.program_identity_moves(t.program_sheet))
+    run.report("program_identity", sheets.program_identity_moves(ws.t.program_sheet))
     stored_history = run.merge("program_history", ws.program_history)
     run.merge("store_programs", sheets.current_assignments(stored_history).drop("date_updated"))
     run.merge("planograms", ws.layouts.select("program_id", *LAYOUT_COLUMNS))
@@ -136,9 +176,9 @@ def load_week(spark: SparkSession, raw_root: str, store: str, as_of: str) -> Dat
 
     # Deliveries: quarantine, then offsets before the deliveries they answer.
     run.report("delivery_quarantine",
-               facts.delivery_quarantine(ws.parsed_ledger, t.division_settings)
+               facts.delivery_quarantine(new.parsed_ledger, t.division_settings)
                .filter(F.col("reason").isNotNull()))
-    batch = facts.deliveries(ws.parsed_ledger, t.division_settings)
+    batch = ws.deliveries
     stored = read_table(spark, store, "deliveries")
     memo_key = ["division", "store", "date", "upc", "code", "num"]
     memos = batch.filter(F.col("type") == "Credit Memo")
@@ -147,17 +187,20 @@ def load_week(spark: SparkSession, raw_root: str, store: str, as_of: str) -> Dat
             memos, stored.filter(F.col("type") == "Credit Memo").select(*memo_key), memo_key, "left_anti")
     memos = memos.join(t.item_catalog.select("code", "item_group"), "code", "left")
     adjustments = run.merge("adjustments", t.stock_corrections.select(*ADJUSTMENT_COLUMNS))
-    found = offsets.credit_memo_offsets(memos, adjustments)
+    # After a stop before the deliveries were written, the memos' own offsets are stored already.
+    own = offsets.offsets_as_adjustments(memos.withColumn("offset", F.lit(0)), as_of).select("entry_id")
+    found = offsets.credit_memo_offsets(memos, adjustments.join(own, "entry_id", "left_anti"))
     adjustments = run.merge("adjustments", offsets.offsets_as_adjustments(found, as_of))
     run.merge("deliveries", batch)
 
     # Sales: quarantine refused lines, merge, then record the weeks loaded.
-    run.report("scan_quarantine", facts.scan_quarantine(ws.scan_lines, ws.parsed_ledger, ws.catalog))
-    run.report("snapshot_refused", ws.snapshot_files.join(
+    run.report("scan_quarantine", facts.scan_quarantine(new.scan_lines, ws.parsed_ledger, ws.catalog))
+    run.report("snapshot_refused", new.snapshot_files.join(
         ws.accepted_snapshots.select("source_file"), "source_file", "left_anti"))
-    run.merge("sales", ws.sales_fact)
+    run.merge("sales", ws.sales_fact, complete=True)
     run.merge("loaded_weeks", facts.loaded_weeks(ws.sales_fact, ws.accepted_snapshots))
 
-    # Ghost stock: write-offs with ids stable on rerun.
-    run.merge("adjustments", stock.write_offs_as_adjustments(ws.ghost_write_offs))
+    # Ghost stock that earlier write-offs and offsets leave, with ids stable on rerun.
+    left = Workspace(spark, tables=ws.t, as_of=as_of, adjustments=adjustments, parent=ws, tag="_left")
+    run.merge("adjustments", stock.write_offs_as_adjustments(left.ghost_write_offs))
     return run.summary()

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from shelfline.plans import jobs
 from shelfline.plans import queries as q
+from shelfline.sources.tables import RAW_TABLES
 
 
 def test_load_then_replay(spark, data_dir, tmp_path):
@@ -21,3 +22,25 @@ def test_load_then_replay(spark, data_dir, tmp_path):
     changed = second.filter((F.col("insert") > 0) | (F.col("update") > 0)).collect()
     assert not changed, changed
     assert jobs.latest_version(spark, store, "sales") == 1
+
+
+def test_three_loads_equal_one(spark, data_dir, tmp_path):
+    """Lines that come late, restated lines and snapshots that build on earlier loads."""
+    root, store = f"{data_dir}/sf0.001", str(tmp_path / "store")
+    part = {"scan_feed": F.pmod(F.hash("loaded_at"), F.lit(3)), "ledger_lines": F.pmod(F.hash("source_file"), F.lit(3)),
+            "ytd_snapshots": F.when(F.col("end_label") < "THRU 202330", 0).when(F.col("end_label") < "THRU 202420", 1).otherwise(2),
+            "program_sheet": F.when(F.col("sheet_date") < "2023-07-01", 0).when(F.col("sheet_date") < "2024-03-01", 1).otherwise(2)}
+    for week in range(3):
+        folder = str(tmp_path / f"week{week}")
+        for name in RAW_TABLES:
+            rows = spark.read.parquet(f"{root}/{name}.parquet")
+            rows.filter(part.get(name, F.lit(week)) == week).write.parquet(f"{folder}/{name}.parquet")
+        jobs.load_week(spark, folder, store, "2024-12-29")
+    whole = {"sales": q.load_scan_sales(spark, root).unionByName(q.load_ytd_snapshot_sales(spark, root)),
+             "deliveries": q.load_delivery_ledger(spark, root)}
+    for table, want in whole.items():
+        got = jobs.read_table(spark, store, table).select(*want.columns)
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0, table
+    history = q.load_program_sheet(spark, root)
+    stored = jobs.read_table(spark, store, "program_history")
+    assert stored.count() == history.count()
