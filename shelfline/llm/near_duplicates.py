@@ -24,7 +24,9 @@ from shelfline.session import new_stage_root, stage
 
 SHINGLE_WORDS = 5
 PERCENT = 80
-CHARS_AT_ONCE = 4_000_000
+CHARS_AT_ONCE = 1_000_000
+# Text whose shingles one bucket counts: buckets grow in number with the corpus, not in size.
+BYTES_IN_BUCKET = 8_000_000
 DOCS_IN_BLOCK = 1024
 # Documents from which on a token's pairs are counted all at once.
 MANY_DOCS = 24
@@ -228,7 +230,8 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, size: int = SHINGLE
     """
     spark = docs.sparkSession
     root = new_stage_root(spark)
-    buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size_of_all = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = math.ceil((size_of_all + 1) / BYTES_IN_BUCKET)
     binary = "held binary, tokens binary, ids binary, sizes binary"
     every = stage(
         docs.select("doc_id", "text").mapInPandas(_deal(buckets, size), f"bucket int, stretch long, {binary}")
