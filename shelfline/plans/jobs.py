@@ -25,8 +25,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.operators import facts, merge, offsets, stock
+from shelfline.operators import banners, facts, merge, offsets, stock
 from shelfline.plans.workspace import Workspace
+from shelfline.session import new_stage_root, stage
 from shelfline.sources import settings as settings_src
 from shelfline.sources import sheets, snapshots
 from shelfline.sources.sheets import LAYOUT_COLUMNS
@@ -35,6 +36,7 @@ from shelfline.sources.tables import Tables
 # Stored table -> (key, partition columns).
 TABLES = {
     "sales": (facts.SALES_KEY, ("division",)),
+    "banner_sales": (facts.SALES_KEY, ("division",)),
     "deliveries": (facts.DELIVERY_KEY, ("division",)),
     "adjustments": (("entry_id",), ("division",)),
     "loaded_weeks": (("division", "store_year", "store_week"), ()),
@@ -198,9 +200,31 @@ def load_week(spark: SparkSession, raw_root: str, store: str, as_of: str) -> Dat
     run.report("snapshot_refused", new.snapshot_files.join(
         ws.accepted_snapshots.select("source_file"), "source_file", "left_anti"))
     run.merge("sales", ws.sales_fact, complete=True)
+    shared = read_table(spark, store, "banner_sales")
+    if shared is not None:  # facts of other exports, which the scan lines know nothing of
+        run.merge("sales", shared.select(*facts.SALES_COLUMNS))
     run.merge("loaded_weeks", facts.loaded_weeks(ws.sales_fact, ws.accepted_snapshots))
 
     # Ghost stock that earlier write-offs and offsets leave, with ids stable on rerun.
     left = Workspace(spark, tables=ws.t, as_of=as_of, adjustments=adjustments, parent=ws, tag="_left")
     run.merge("adjustments", stock.write_offs_as_adjustments(left.ghost_write_offs))
     return run.summary()
+
+
+def load_banners(spark: SparkSession, raw_root: str, store: str) -> DataFrame:
+    """Load the daily exports that divisions share into the stored sales; returns their fact rows.
+
+    Refused lines are written to a report with their reason, and the weeks loaded are recorded.
+    Loading the same files again changes nothing.
+    """
+    run = Load(spark, store)
+    ws = Workspace(spark, raw_root)
+    settings = ws.division_settings
+    lines = banners.counted_lines(ws.t.banner_feed, ws.t.store_routes, settings)
+    run.report("banner_quarantine", banners.banner_quarantine(lines, ws.parsed_ledger, ws.catalog))
+    batch = stage(banners.banner_sales(lines, ws.parsed_ledger, ws.catalog, settings, ws.fiscal_days),
+                  f"{new_stage_root(spark)}/banner_sales")
+    run.merge("banner_sales", batch)
+    run.merge("sales", batch)
+    run.merge("loaded_weeks", batch.select("division", "store_year", "store_week").distinct())
+    return batch

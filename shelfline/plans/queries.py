@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.operators import (
-    approval, checks, facts, increments, merge, offsets, restock, routing, sales, space, stock,
+    approval, checks, facts, history, increments, merge, offsets, restock, routing, sales, space, stock,
 )
-from shelfline.plans import reports
+from shelfline.plans import reports, stored
 from shelfline.plans.workspace import DEFAULT_AS_OF, Workspace
 from shelfline.session import new_stage_root
 from shelfline.sources.tables import Tables
@@ -283,8 +283,21 @@ def size_buildup(spark: SparkSession, root: str) -> DataFrame:
     return stock.size_buildup(ws.enriched, ws.on_hand, ws.catalog, ws.assignments, ws.layouts)
 
 
+def stock_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Each store's book stock rolled forward month by month."""
+    ws = _ws(spark, root)
+    return history.stock_by_month(ws.enriched, ws.adjustments)
+
+
 # ------------------------------------------------------------------ racks
 
+def rack_productivity(spark: SparkSession, root: str) -> DataFrame:
+    """Sales per case of rack space, with the racks each store had at the time."""
+    ws = _ws(spark, root)
+    layouts = sheets.refitted_layouts(ws.t.rack_layouts, ws.t.rack_revisions)
+    return history.rack_productivity(ws.sales_fact, ws.catalog, ws.program_history, layouts)
+
+
 def check_program_identity(spark: SparkSession, root: str) -> DataFrame:
     """Assignment ids that moved to another store or division."""
     return sheets.program_identity_moves(_ws(spark, root).t.program_sheet)
@@ -673,3 +686,16 @@ def weekly_load_run(spark: SparkSession, root: str, store: str | None = None,
     """Load the raw tables into versioned stored tables; inserted, updated, unchanged per table."""
     from shelfline.plans import jobs
     return jobs.load_week(spark, root, store or f"{new_stage_root(spark)}/warehouse", as_of)
+
+
+def load_banner_sales(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Load the exports that two divisions share into the stored sales; their fact rows."""
+    from shelfline.plans import jobs
+    return jobs.load_banners(spark, root, store or f"{new_stage_root(spark)}/warehouse").select(*SALES_COLUMNS)
+
+
+def report_from_store(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Store the week's tables once, then report per division from the stored tables alone."""
+    path = store or f"{new_stage_root(spark)}/stored"
+    stored.save(_ws(spark, root), path)
+    return stored.division_report(stored.open_stored(spark, path))

@@ -82,6 +82,11 @@ def rack_layouts(layouts: DataFrame) -> DataFrame:
             .select("program_id", *[F.col(c).cast("decimal(18,2)").alias(c) for c in LAYOUT_COLUMNS]))
 
 
+def refitted_layouts(layouts: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Rack layouts, those of refitted racks replaced by their revisions."""
+    return rack_layouts(layouts.join(revisions, "program_id", "left_anti").unionByName(revisions))
+
+
 def layout_capacities(layouts: DataFrame) -> DataFrame:
     """Capacities in long form: (program_id, display_size, slot, capacity)."""
     stack = F.explode(F.array(*[
