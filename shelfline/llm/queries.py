@@ -28,7 +28,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def leaked_credentials(spark: SparkSession, folder: str) -> DataFrame:
     """Secret-looking spans of each document, copied examples told from live ones."""
     found = credentials.scan(Tables(spark, folder).table("documents"))
-    return found.selectExpr("doc_id", "n_assign", "n_access", "n_hex", "sha2(spans, 256) as base_sha256", "spans",
+    return found.selectExpr("doc_id", "n_assign", "n_access", "n_hex", "sha2(base_spans, 256) as base_sha256", "spans",
                             "n_copied", "n_live", "most_repositories")
 
 

@@ -120,6 +120,22 @@ def test_secrets_are_found_and_judged_by_owners(spark):
     assert (got[0].n_copied, got[0].n_live, got[4].n_copied, got[4].n_live) == (1, 0, 0, 2)
 
 
+def test_live_secrets_of_further_kinds_are_added(spark):
+    # Invented credentials; none of them opens anything.
+    block = "-----BEGIN RSA PRIVATE KEY-----\n" + "MIIEabc9" * 8 + "\n-----END RSA PRIVATE KEY-----"
+    address, issued = "db://me:pa55-w0rd@host/x", "ghp_" + "a1B2" * 9
+    rows = [(1, f"é {block}", None, "o1", None), (2, f"see {address} now", None, "o2", None), (3, f"key {issued}", None, "o3", None),
+            (4, "password = hunter-22", None, "o4", None), (5, "he typed hunter-22. Then pw=hunter-22", None, "o5", None),
+            (6, "secret: ordinary", None, "o1", None)] + [
+        (n, "an ordinary text with db://u:example@host", None, f"o{n}", None) for n in range(7, 11)]
+    got = {r.doc_id: r for r in credentials.scan(spark.createDataFrame(rows, DOCS)).collect()}
+    assert {i: r.spans for i, r in got.items()} == {
+        1: f"private_key:2:{2 + len(block)}", 2: "url_password:12:21", 3: f"issued_key:4:{4 + len(issued)}",
+        4: "assign:0:20", 5: "repeat:9:18,repeat:28:37", 6: "assign:0:16"} | dict.fromkeys(range(7, 11), "")
+    assert all(r.base_spans == plain.spans(text) for (_, text, *_), r in zip(rows, map(got.get, sorted(got))))
+    assert [(got[i].n_copied, got[i].n_live) for i in (1, 4, 5, 6, 7)] == [(0, 1), (0, 1), (0, 2), (1, 0), (0, 0)]
+
+
 def test_nearest_vectors_equal_a_full_search(spark):
     rng = random.Random(2)
     rows = {i: [rng.uniform(-1, 1) for _ in range(8)] for i in range(120)}
