@@ -183,6 +183,26 @@ def test_learned_url_verdicts_on_urls_not_seen(spark):
     assert tested.filter("prediction = blocked").count() >= 95 and rules
 
 
+def test_clean_urls_are_not_blocked_for_their_suffix(spark):
+    # Invented addresses: rules block all listed URLs of .net, and most listed ones of .com at random.
+    rng = random.Random(6)
+    rows = [(n, f"http://h{n % 9}.example.{rng.choice(['com', 'net', 'org'])}/{rng.choice(['en', 'es', 'de'])}/{rng.randrange(10 ** 4)}", None)
+            for n in range(900)]
+    rules = (("com", "/", "block"), ("com", "/es/", "allow"), ("net", "/es/", "block"))
+    judged = urls.judge(spark.createDataFrame(rows, "page_id long, url string, html string"), rules).filter("rule is null").collect()
+    assert len(judged) > 400 and sum(r.verdict == "block" for r in judged) < 0.1 * len(judged)
+
+
+def test_telling_urls_are_still_blocked(spark):
+    # Invented addresses: blocked ones have long numbers and many parameters, on listed hosts and others.
+    rng = random.Random(7)
+    rows = [(n, f"http://h{n}.{'com' if n % 3 else 'org'}/" + (f"bad/{rng.randrange(10 ** 9)}?a=1&b=2&c={n}" if n % 2 else "x" * rng.randrange(9)), None)
+            for n in range(600)]
+    rules = (("com", "/", "allow"), ("com", "/bad/", "block"))
+    judged = urls.judge(spark.createDataFrame(rows, "page_id long, url string, html string"), rules).filter("rule is null").collect()
+    assert sum((r.verdict == "block") == (r.page_id % 2 == 1) for r in judged) >= 0.95 * len(judged)
+
+
 def test_benchmark_passages_equal_a_plain_search(spark, docs, texts):
     items = [(1, " ".join(texts[10].split()[5:30])), (12, "One"), (2, texts[50]), (3, None), (4, "..."), (2, texts[6][-90:].upper())]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
