@@ -24,6 +24,8 @@ from shelfline.session import new_stage_root, stage
 
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")  # in lower-cased UTF-8
 WINDOW_WORDS = 10
+# Words of a test window that must be in place for a near match.
+NEAR_WORDS = 9
 # Test windows that one pass over the corpus looks up; a larger set of tests takes more passes.
 WINDOWS_IN_PASS = 200_000
 CHARS_AT_ONCE = 4_000_000
@@ -44,7 +46,8 @@ class Windows:
         self.width = int(self.lengths.max()) if split else 0
         self.terms = np.array([[self.numbers[w] for w in p] + [0] * (self.width - len(p)) for p in split],
                               dtype=np.int64).reshape(len(split), self.width)
-        self.items, self.min_words = items, min_words
+        self.items = items
+        self.misses = np.zeros(len(split), np.int64) if min_words is None else np.maximum(0, self.lengths - min_words)
 
     def find(self, stream: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(window, start) of every match in a stream of word numbers; 0 is any other word."""
@@ -56,9 +59,7 @@ class Windows:
         places = np.argsort(stream, kind="stable")  # the postings, term after term
         first = np.concatenate([[0], np.cumsum(frequency)])
         padded = np.concatenate([np.zeros(self.width, np.int64), stream, np.zeros(self.width, np.int64)])
-        misses = np.zeros(len(self.terms), np.int64) if self.min_words is None else np.maximum(
-            0, self.lengths - self.min_words)
-        found = []
+        misses, found = self.misses, []
         # A match with m misses has at least one of any m + 1 words in place.
         for anchor in range(int(misses.max(initial=0)) + 1):
             rows = np.flatnonzero((anchor <= misses) & (anchor < self.lengths))
@@ -81,7 +82,7 @@ class Windows:
 
 
 def _search(windows: Windows, texts: list[str | None]) -> pd.DataFrame:
-    """n_words, runs (start, end of hit words) and items found in each text."""
+    """n_words, runs (start, end of hit words) and items found in each text; exact_runs and exact_items without near matches."""
     split = [words_of(t) for t in texts]
     sizes = np.array([len(w) for w in split], dtype=np.int64)
     begins = np.cumsum(sizes + 1) - sizes - 1  # a 0 between documents keeps matches inside them
@@ -90,21 +91,33 @@ def _search(windows: Windows, texts: list[str | None]) -> pd.DataFrame:
     for begin, words in zip(begins, split):
         stream[begin:begin + len(words)] = np.fromiter(map(number, words, repeat(0)), np.int64, len(words))
     window, start = windows.find(stream)
-    inside = (start >= 0)
-    window, start = window[inside], start[inside]
-    edges = np.zeros(len(stream) + windows.width + 1, dtype=np.int64)
-    np.add.at(edges, start, 1)
-    np.add.at(edges, start + windows.lengths[window], -1)
-    hit = np.concatenate([[0], (np.cumsum(edges) > 0).astype(np.int8), [0]])
-    turns = np.flatnonzero(np.diff(hit))
-    runs, items = defaultdict(list), defaultdict(set)
-    for a, b in turns.reshape(-1, 2):
-        doc = int(np.searchsorted(begins, a, "right")) - 1
-        runs[doc].append({"start": int(a - begins[doc]), "end": int(min(b - begins[doc], sizes[doc]))})
-    for doc, w in set(zip((np.searchsorted(begins, start, "right") - 1).tolist(), window.tolist())):
-        items[doc].update(windows.items[w])
-    return pd.DataFrame({"n_words": sizes, "runs": [runs.get(i, []) for i in range(len(texts))],
-                         "items": [sorted(items.get(i, ())) for i in range(len(texts))]})
+    # A near match may reach over the ends of its document; only words inside count.
+    doc = np.searchsorted(begins, start + windows.lengths[window] // 2, "right") - 1
+    low, high = begins[doc], begins[doc] + sizes[doc]
+    in_place = np.zeros(len(window), dtype=np.int64)
+    for turn in range(windows.width):
+        at = start + turn
+        inside = (at >= low) & (at < high) & (turn < windows.lengths[window])
+        in_place += inside & (stream[np.clip(at, 0, len(stream) - 1)] == windows.terms[window, turn])
+    missed = windows.lengths[window] - in_place
+    end = np.minimum(start + windows.lengths[window], high)
+    start = np.maximum(start, low)
+    out = {"n_words": sizes}
+    for prefix, most in (("", windows.misses[window]), ("exact_", 0)):
+        keep = missed <= most
+        edges = np.zeros(len(stream) + 1, dtype=np.int64)
+        np.add.at(edges, start[keep], 1)
+        np.add.at(edges, end[keep], -1)
+        hit = np.concatenate([[0], (np.cumsum(edges) > 0).astype(np.int8), [0]])
+        runs, items = defaultdict(list), defaultdict(set)
+        for a, b in np.flatnonzero(np.diff(hit)).reshape(-1, 2):
+            of = int(np.searchsorted(begins, a, "right")) - 1
+            runs[of].append({"start": int(a - begins[of]), "end": int(b - begins[of])})
+        for of, w in set(zip(doc[keep].tolist(), window[keep].tolist())):
+            items[of].update(windows.items[w])
+        out[f"{prefix}runs"] = [runs.get(i, []) for i in range(len(texts))]
+        out[f"{prefix}items"] = [sorted(items.get(i, ())) for i in range(len(texts))]
+    return pd.DataFrame(out)
 
 
 def test_windows(benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
@@ -122,28 +135,31 @@ def test_windows(benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
             .groupBy("phrase").agg(F.collect_set("item_id").alias("items")))
 
 
+RUNS, ITEMS = "cast(array() as array<struct<start:int,end:int>>)", "cast(array() as array<bigint>)"
+FOUND = {"n_words": "0L", "runs": RUNS, "items": ITEMS, "exact_runs": RUNS, "exact_items": ITEMS}
+
+
 def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS,
                        min_words: int | None = None, keep: list[str] | None = None) -> DataFrame:
-    """Add n_words, runs and items to every document, whose other columns (or those in ``keep``) stay.
+    """Add the columns of FOUND to every document, whose other columns (or those in ``keep``) stay.
 
     ``runs`` are the stretches of words [start, end) inside occurrences of test windows and
     ``items`` the tests these belong to.  With ``min_words``, a window also matches where at least so
-    many of its words are in place.  Null and empty texts have no words; test items without words
+    many of its words are in place; ``exact_runs`` and ``exact_items`` leave such matches out.  Null and empty texts have no words; test items without words
     or id have no windows; repeated rows are searched each.
     """
     root = new_stage_root(docs.sparkSession)
     windows = stage(test_windows(benchmark, size), f"{root}/windows")
     passes = max(1, math.ceil(windows.count() / WINDOWS_IN_PASS))
-    kept = docs.drop("n_words", "runs", "items")
+    kept = docs.drop(*FOUND)
     out = kept.columns if keep is None else keep
-    found = kept.withColumns({"n_words": F.lit(0).cast("long"), "runs": F.expr("cast(array() as array<struct<start:int,end:int>>)"),
-                              "items": F.expr("cast(array() as array<bigint>)")})
+    found = kept.withColumns({name: F.expr(empty) for name, empty in FOUND.items()})
     for number in range(passes):
         part = windows.filter(F.pmod(F.xxhash64("phrase"), F.lit(passes)) == number).toPandas()
         known = Windows([bytes(p) for p in part["phrase"]], [list(i) for i in part["items"]], min_words)
 
         last = number == passes - 1
-        schema = found.select(*(out if last else kept.columns), "n_words", "runs", "items").schema
+        schema = found.select(*(out if last else kept.columns), *FOUND).schema
 
         def look_up(batches: Iterator[pd.DataFrame], known: Windows = known,
                     names: list[str] = schema.names) -> Iterator[pd.DataFrame]:
@@ -153,14 +169,14 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW
                     some = some.reset_index(drop=True)
                     new = _search(known, some["text"].tolist())
                     some["n_words"] = new["n_words"]
-                    for name in ("runs", "items"):
+                    for name in list(FOUND)[1:]:
                         some[name] = [[*a, *b] for a, b in zip(some[name], new[name])]
                     yield some[names]
 
         found = found.mapInPandas(look_up, schema)
         if not last:
             found = stage(found, f"{root}/pass-{number}")
-    return found.withColumn("items", F.array_distinct("items"))
+    return found.withColumns({name: F.array_distinct(name) for name in ("items", "exact_items")})
 
 
 def hit_words(runs: str = "runs"):
@@ -172,15 +188,26 @@ def hit_words(runs: str = "runs"):
         lambda done: done["total"].cast("long"))
 
 
-def report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Doc_id, n_words, n_hit, n_items, items_sha256 and contaminated for every document."""
-    found = find_contamination(docs.select("doc_id", "text"), benchmark, keep=["doc_id"])
-    names = F.array_sort(F.transform("items", lambda i: i.cast("string")))
-    hits = found.select("doc_id", "n_words", hit_words().alias("n_hit"), F.size("items").cast("long").alias("n_items"),
-                        F.sha2(F.array_join(names, ","), 256).alias("items_sha256"))
-    return hits.withColumn("contaminated", F.col("n_hit") > 0)
+def report(docs: DataFrame, benchmark: DataFrame, near_words: int = NEAR_WORDS) -> DataFrame:
+    """What exact and near passages of test items cover of every document.
+
+    Doc_id, n_words, n_hit, n_items, items_sha256 and contaminated tell of exact passages.
+    N_near_hit, n_near_items and near_items (ids, comma-joined) tell of those that only near
+    ones add: words that no exact passage covers and items without one.
+    """
+    found = find_contamination(docs.select("doc_id", "text"), benchmark, min_words=near_words, keep=["doc_id"])
+    names = F.array_sort(F.transform("exact_items", lambda i: i.cast("string")))
+    near = F.array_sort(F.array_except("items", "exact_items"))
+    hits = found.select("doc_id", "n_words", hit_words("exact_runs").alias("n_hit"), F.size("exact_items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join(names, ","), 256).alias("items_sha256"), hit_words("runs").alias("_all"), near.alias("_near"))
+    return hits.select("doc_id", "n_words", "n_hit", "n_items", "items_sha256", (F.col("n_hit") > 0).alias("contaminated"),
+                       (F.col("_all") - F.col("n_hit")).alias("n_near_hit"), F.size("_near").cast("long").alias("n_near_items"),
+                       F.array_join(F.transform("_near", lambda i: i.cast("string")), ",").alias("near_items"))
+
 
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, near_words: int = NEAR_WORDS) -> DataFrame:
+    """The documents without any passage of a test item, exact or near, with all their columns.
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents without any passage of a test item, with all their columns."""
-    return find_contamination(docs, benchmark).filter(F.size("runs") == 0).select(*docs.columns)
+    Near ones go too: a test item with a word changed gives its answer away as well.
+    """
+    return find_contamination(docs, benchmark, min_words=near_words).filter(F.size("runs") == 0).select(*docs.columns)

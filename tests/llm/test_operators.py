@@ -206,7 +206,7 @@ def test_telling_urls_are_still_blocked(spark):
 def test_benchmark_passages_equal_a_plain_search(spark, docs, texts):
     items = [(1, " ".join(texts[10].split()[5:30])), (12, "One"), (2, texts[50]), (3, None), (4, "..."), (2, texts[6][-90:].upper())]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
-    got = {r.doc_id: tuple(r)[1:] for r in decontamination.report(docs, benchmark).collect()}
+    got = {r.doc_id: tuple(r)[1:6] for r in decontamination.report(docs, benchmark).collect()}
     assert got == plain.overlap(texts, items)
 
 
@@ -218,6 +218,19 @@ def test_near_phrases_need_most_of_their_words(spark):
     assert {r.doc_id for r in found.collect() if r["items"]} == {1, 2}
 
 
+def test_near_passages_are_reported_and_dropped(spark):
+    item = [f"q{n}" for n in range(15)]
+    changed = " ".join(["so", *item[:7], "other", *item[8:], "end"])
+    # The last two hold a window's words only across documents, or all but its first.
+    rows = [(1, changed, None, None, None), (2, " ".join(item), None, None, None), (3, "nothing here", None, None, None),
+            (4, " ".join(item[:5]), None, None, None), (5, " ".join(item[6:10]), None, None, None), (6, " ".join(item[6:]), None, None, None)]
+    docs, benchmark = spark.createDataFrame(rows, DOCS).coalesce(1), spark.createDataFrame([(9, " ".join(item))], "item_id long, text string")
+    got = {r.doc_id: (r.n_hit, r.contaminated, r.n_near_hit, r.near_items) for r in decontamination.report(docs, benchmark).collect()}
+    clean = (0, False, 0, "")
+    assert got == {1: (0, False, 15, "9"), 2: (15, True, 0, ""), 3: clean, 4: clean, 5: clean, 6: (0, False, 9, "9")}
+    assert {r.doc_id for r in decontamination.drop_contaminated(docs, benchmark).collect()} == {3, 4, 5}
+
+
 def test_near_duplicate_groups_equal_a_full_comparison(spark, docs, texts, monkeypatch):
     monkeypatch.setattr(near_duplicates, "DOCS_IN_BLOCK", 8)  # splits the large group over several tasks
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates.near_duplicates(docs).collect()}
