@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.llm.components import components
@@ -86,7 +86,7 @@ def _deal(buckets: int, size: int):
                     if z > a or b == 0:
                         held = np.bincount(doc[order[a:z]], minlength=len(sets)).astype(np.int32)
                         rows.append((b, stretch, held.tobytes(), tokens[order[a:z]].tobytes(), None, None))
-                rows[0] = (*rows[0][:4], some["doc_id"].to_numpy(np.int64).tobytes(), sizes.tobytes())
+                rows[0] = (*rows[0][:4], some["key"].to_numpy(np.int64).tobytes(), sizes.tobytes())
                 yield pd.DataFrame(rows, columns=["bucket", "stretch", "held", "tokens", "ids", "sizes"])
                 stretch += 1
 
@@ -149,7 +149,7 @@ def _gather(percent: int):
             same = hashlib.blake2b(own.tobytes(), digest_size=16).digest() if len(own) == sizes[number] else None
             for name, value in zip(names, (same, own.tobytes(), own[:shortest], matches, length)):
                 out[name][number] = value
-        return pd.DataFrame({"doc_id": ids, "n_shingles": sizes, **out})
+        return pd.DataFrame({"key": ids, "n_shingles": sizes, **out})
 
     return gather
 
@@ -197,8 +197,8 @@ def _match(percent: int):
     def match(rows: pd.DataFrame) -> pd.DataFrame:
         out = []
         for _, docs in rows.groupby("cluster"):
-            docs = docs.drop_duplicates("doc_id")
-            ids, part = docs["doc_id"].to_numpy(), docs["part"].to_numpy()
+            docs = docs.drop_duplicates("key")
+            ids, part = docs["key"].to_numpy(), docs["part"].to_numpy()
             links = linked(docs, percent)
             if len(np.unique(part)) > 1:  # pairs within one part are the matter of another task
                 links &= part[:, None] != part[None, :]
@@ -219,14 +219,15 @@ def _match(percent: int):
     return match
 
 
-def near_duplicates(docs: DataFrame, percent: int = PERCENT, size: int = SHINGLE_WORDS) -> DataFrame:
-    """Doc_id, n_shingles, component_id and n_links of every document.
+def row_key() -> Column:
+    """A number for each distinct pair of id and text: ids may be null or repeat with other texts."""
+    return F.xxhash64("doc_id", "text")
 
-    Documents link when ``100 * intersection >= percent * union`` of their shingle sets.
-    Component_id is the smallest doc_id that links lead to, the document's own included; n_links
-    counts the other shingle sets that the document's own links with.  Documents without
-    words (null or empty texts) link with nothing.  Rows that share a doc_id are one node.
-    Documents with equal sets are joined once, through the one with the smallest id.
+
+def grouped(docs: DataFrame, percent: int = PERCENT, size: int = SHINGLE_WORDS) -> DataFrame:
+    """Key, n_shingles, component (one of the keys that links lead to) and n_links of each distinct row.
+
+    Documents with equal sets are joined once, through the one with the smallest key.
     """
     spark = docs.sparkSession
     root = new_stage_root(spark)
@@ -234,28 +235,28 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, size: int = SHINGLE
     buckets = math.ceil((size_of_all + 1) / BYTES_IN_BUCKET)
     binary = "held binary, tokens binary, ids binary, sizes binary"
     every = stage(
-        docs.select("doc_id", "text").mapInPandas(_deal(buckets, size), f"bucket int, stretch long, {binary}")
+        docs.select(row_key().alias("key"), "text").mapInPandas(_deal(buckets, size), f"bucket int, stretch long, {binary}")
         .groupBy("bucket").applyInPandas(_count, "stretch long, ids binary, sizes binary, doc binary, tokens binary, docs_with binary")
-        .groupBy("stretch").applyInPandas(_gather(percent), "doc_id long, n_shingles long, same binary, shared binary, "
+        .groupBy("stretch").applyInPandas(_gather(percent), "key long, n_shingles long, same binary, shared binary, "
                                           "prefix array<long>, matches long, length long"), f"{root}/documents")
 
     close = every.filter("shared is not null")
-    first = close.filter("same is not null").groupBy("same").agg(F.min("doc_id").alias("first"))
-    copies = stage(close.select("doc_id", "same").join(first, "same").filter("doc_id <> first").select("doc_id", "first"),
+    first = close.filter("same is not null").groupBy("same").agg(F.min("key").alias("first"))
+    copies = stage(close.select("key", "same").join(first, "same").filter("key <> first").select("key", "first"),
                    f"{root}/copies")
-    single = close.join(copies.select("doc_id"), "doc_id", "left_anti")
+    single = close.join(copies.select("key"), "key", "left_anti")
 
     # Documents that share a prefix shingle, directly or through others, are compared together.
-    postings = single.select("doc_id", F.explode("prefix").alias("token"))
-    hubs = postings.groupBy("token").agg(F.min("doc_id").alias("b")).join(postings, "token")
-    clusters = components(hubs.select(F.col("doc_id").alias("a"), "b"))
+    postings = single.select("key", F.explode("prefix").alias("token"))
+    hubs = postings.groupBy("token").agg(F.min("key").alias("b")).join(postings, "token")
+    clusters = components(hubs.select(F.col("key").alias("a"), "b"))
     parts = clusters.groupBy("component").agg(F.ceil(F.count("*") / DOCS_IN_BLOCK).alias("parts"))
-    members = stage(clusters.join(parts, "component").select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"),
+    members = stage(clusters.join(parts, "component").select(F.col("node").alias("key"), F.col("component").alias("cluster"),
                                                              "parts"), f"{root}/members")
     bundles = max(1, math.ceil(members.count() / DOCS_IN_BLOCK))
-    own = F.pmod(F.xxhash64("doc_id"), F.col("parts"))
-    paired = (single.join(members, "doc_id")
-              .select("doc_id", "cluster", "parts", "n_shingles", "shared", "matches", "length", own.alias("part"),
+    own = F.pmod(F.xxhash64("key"), F.col("parts"))
+    paired = (single.join(members, "key")
+              .select("key", "cluster", "parts", "n_shingles", "shared", "matches", "length", own.alias("part"),
                       F.explode(F.expr("sequence(0L, parts - 1)")).alias("other"))
               .withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other")))
     # Small clusters go to a task in bundles; each two parts of a large one are a task.
@@ -265,15 +266,43 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, size: int = SHINGLE
 
     groups = components(found.select("a", "b"))
     links = found.groupBy(F.col("a").alias("_of")).agg(F.sum("links").alias("n_links"))
-    known = (every.select("doc_id", "n_shingles").join(copies.dropDuplicates(["doc_id"]), "doc_id", "left")
-             .withColumn("_first", F.coalesce("first", "doc_id")))
+    known = (every.select("key", "n_shingles").dropDuplicates(["key"]).join(copies.dropDuplicates(["key"]), "key", "left")
+             .withColumn("_first", F.coalesce("first", "key")))
     return (known.join(groups, F.col("_first") == F.col("node"), "left").join(links, F.col("_first") == F.col("_of"), "left")
-            .select("doc_id", "n_shingles", F.coalesce("component", "_first").alias("component_id"),
+            .select("key", "n_shingles", F.coalesce("component", "_first").alias("component"),
                     F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")))
 
 
+def near_duplicates(docs: DataFrame, percent: int = PERCENT, size: int = SHINGLE_WORDS) -> DataFrame:
+    """Doc_id, n_shingles, component_id and n_links of every row.
+
+    Documents link when ``100 * intersection >= percent * union`` of their shingle sets.
+    Component_id is the smallest doc_id that links lead to, the document's own included; n_links
+    counts the other shingle sets that the document's own links with.  Documents without
+    words (null or empty texts) link with nothing.  Rows that share a doc_id are each judged by
+    their own text.  A null doc_id is no id: it names a group only if all in it are null.
+    """
+    root = new_stage_root(docs.sparkSession)
+    rows = stage(docs.select(row_key().alias("key"), "doc_id").join(grouped(docs, percent, size), "key"), f"{root}/rows")
+    names = rows.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    return rows.join(names, "component").select("doc_id", "n_shingles", "component_id", "n_links")
+
+
 def keep_one(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates: the one with the smallest id."""
-    groups = near_duplicates(docs, percent)
-    others = stage(groups.filter("doc_id <> component_id").select("doc_id"), f"{new_stage_root(docs.sparkSession)}/others")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one row of each group of near duplicates: the one with the smallest id.
+
+    Repeated rows are such a group too.  Of rows that share id and text, a hash of all columns
+    chooses one.
+    """
+    root = new_stage_root(docs.sparkSession)
+    rows = stage(docs.select(row_key().alias("_key"), "doc_id").groupBy("_key", "doc_id").agg(F.count("*").alias("times"))
+                 .join(grouped(docs, percent).select(F.col("key").alias("_key"), "component"), "_key"), f"{root}/rows")
+    first = rows.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_key")).alias("first"))
+    others = stage(rows.select("_key").join(first.select("first._key"), "_key", "left_anti"), f"{root}/others")
+    left = docs.withColumn("_key", row_key()).join(others, "_key", "left_anti")
+    repeated = rows.filter("times > 1").select("_key")
+    if repeated.isEmpty():
+        return left.select(*docs.columns)
+    turn = F.row_number().over(Window.partitionBy("_key").orderBy(F.xxhash64(*docs.columns)))
+    once = left.join(repeated, "_key", "left_semi").withColumn("_turn", turn).filter("_turn = 1")
+    return left.join(repeated, "_key", "left_anti").select(*docs.columns).unionByName(once.select(*docs.columns))

@@ -239,6 +239,20 @@ def test_near_duplicate_groups_equal_a_full_comparison(spark, docs, texts, monke
     assert kept == {doc for doc, (_, group) in got.items() if doc == group}
 
 
+def test_one_row_is_kept_of_repeated_rows_and_of_ids_with_two_texts(spark):
+    rng = random.Random(12)
+    one, two, three = (words(rng, 40) for _ in range(3))
+    rows = [(1, one, None, "a", None), (2, two, None, "a", None), (2, three, None, "a", None), (3, one, None, "b", None),
+            (4, three, None, "b", None), (5, None, None, "b", None)]
+    docs = spark.createDataFrame(rows, DOCS)
+    for table in (docs, docs.union(docs)):
+        kept = [(r.doc_id, r.text) for r in near_duplicates.keep_one(table).collect()]
+        assert len(kept) == 4 and set(kept) == {(1, one), (2, two), (2, three), (5, None)}
+        assert near_duplicates.near_duplicates(table).count() == table.count()
+    groups = {(r.doc_id, r.component_id) for r in near_duplicates.near_duplicates(docs).collect()}
+    assert groups == {(1, 1), (3, 1), (2, 2), (4, 2), (5, 5)}
+
+
 def test_components_of_a_long_chain(spark):
     edges = [(n, n + 1) for n in range(60)] + [(100, 99), (7, 7)]
     got = {r.node: r.component for r in components.components(spark.createDataFrame(edges, "a long, b long")).collect()}
