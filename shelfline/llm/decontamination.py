@@ -121,7 +121,10 @@ def _search(windows: Windows, texts: list[str | None]) -> pd.DataFrame:
 
 
 def test_windows(benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
-    """Distinct windows (phrase, items) of all test items; a shorter item is one window."""
+    """Distinct windows (phrase, items) of all test items; a shorter item is one window.
+
+    Windows of items without id are searched too, but name no item.
+    """
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for item, text in zip(batch["item_id"], batch["text"]):
@@ -130,9 +133,10 @@ def test_windows(benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
                     phrases = {b" ".join(words[i:i + size]) for i in range(max(1, len(words) - size + 1))}
                     yield pd.DataFrame({"item_id": item, "phrase": sorted(phrases)})
 
-    return (benchmark.filter("item_id is not null").select("item_id", "text")
-            .mapInPandas(cut, "item_id long, phrase binary")
-            .groupBy("phrase").agg(F.collect_set("item_id").alias("items")))
+    # As strings, since pandas would turn numbers into floats beside a null.
+    return (benchmark.select(F.col("item_id").cast("string"), "text")
+            .mapInPandas(cut, "item_id string, phrase binary")
+            .groupBy("phrase").agg(F.collect_set(F.col("item_id").cast("long")).alias("items")))
 
 
 RUNS, ITEMS = "cast(array() as array<struct<start:int,end:int>>)", "cast(array() as array<bigint>)"
@@ -146,7 +150,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW
     ``runs`` are the stretches of words [start, end) inside occurrences of test windows and
     ``items`` the tests these belong to.  With ``min_words``, a window also matches where at least so
     many of its words are in place; ``exact_runs`` and ``exact_items`` leave such matches out.  Null and empty texts have no words; test items without words
-    or id have no windows; repeated rows are searched each.
+    have no windows; repeated rows are searched each.
     """
     root = new_stage_root(docs.sparkSession)
     windows = stage(test_windows(benchmark, size), f"{root}/windows")

@@ -120,12 +120,14 @@ def repeat_by_mix(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share:
                   shards: int = 64, seed: int = 17) -> DataFrame:
     """Whole documents as often as the mix takes their words: some not at all, some more than once.
 
-    A fraction of a document is rounded up or down by a hash of its id, in proportion.
-    Documents without words are in no block and so in no mix.
+    A fraction of a document is rounded up or down by a hash of its id, in proportion; a null
+    id counts as one that its text gives.  Documents without words are in no block and so in no mix.
     """
-    taken = mix(docs, weights, share, most, shards, seed).groupBy(F.col("doc_id").alias("_id")).agg(
+    given = F.xxhash64(F.lit("no id"), "text").cast(docs.schema["doc_id"].dataType)
+    named = docs.withColumn("_doc", F.coalesce("doc_id", given))
+    taken = mix(named.withColumn("doc_id", F.col("_doc")), weights, share, most, shards, seed).groupBy(F.col("doc_id").alias("_id")).agg(
         (F.sum("taken") / F.greatest(F.sum("size"), F.lit(1))).alias("_share"))
     chance = F.pmod(F.xxhash64(F.lit(seed), "_id"), F.lit(1_000_003)) / 1_000_003
     times = taken.select("_id", F.floor(F.col("_share") + chance).cast("int").alias("_times")).filter("_times > 0")
-    return (docs.join(times, F.col("doc_id") == F.col("_id"))
+    return (named.join(times, F.col("_doc") == F.col("_id"))
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*docs.columns))

@@ -253,6 +253,19 @@ def test_one_row_is_kept_of_repeated_rows_and_of_ids_with_two_texts(spark):
     assert groups == {(1, 1), (3, 1), (2, 2), (4, 2), (5, 5)}
 
 
+def test_null_ids_lose_no_rows(spark):
+    rng = random.Random(13)
+    texts = [words(rng, 300) for _ in range(6)]
+    rows = [(None if n < 3 else n - 3, text, None, "a", None) for n, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, DOCS)
+    mixed = mixing.repeat_by_mix(docs, share=2.0).collect()
+    assert sorted(r.text for r in mixed) == sorted(texts * 2)
+    assert {r.text for r in near_duplicates.keep_one(docs).collect()} == set(texts)
+    benchmark = spark.createDataFrame([(None, texts[4][:90]), (2 ** 60 + 1, texts[5][:90])], "item_id long, text string")
+    assert {r.text for r in decontamination.drop_contaminated(docs, benchmark).collect()} == set(texts[:4])
+    assert {i for r in decontamination.find_contamination(docs, benchmark).collect() for i in r["items"]} == {2 ** 60 + 1}
+
+
 def test_components_of_a_long_chain(spark):
     edges = [(n, n + 1) for n in range(60)] + [(100, 99), (7, 7)]
     got = {r.node: r.component for r in components.components(spark.createDataFrame(edges, "a long, b long")).collect()}
