@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.llm import (
-    credentials, decontamination, mixing, near_duplicates as near, nearest, sharding, token_counts as tokens, toxicity, urls,
+    collocations as phrases, credentials, decontamination, mixing, near_duplicates as near, nearest, sharding,
+    token_counts as tokens, toxicity, urls,
 )
 from shelfline.sources.tables import Tables
 
@@ -63,3 +64,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How toxic each document is, learned from the labelled ones that aren't held out."""
     tables = Tables(spark, folder)
     return toxicity.score(tables.table("documents"), tables.table("labels"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 best phrases of each language."""
+    return phrases.collocations(Tables(spark, folder).table("documents"))
