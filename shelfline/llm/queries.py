@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfline.llm import (
-    collocations as phrases, credentials, decontamination, mixing, near_duplicates as near, nearest, sharding,
+    collocations as phrases, credentials, decontamination, mixing, near_duplicates as near, nearest, repeats, sharding,
     token_counts as tokens, toxicity, urls,
 )
 from shelfline.sources.tables import Tables
@@ -69,3 +70,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The 2000 best phrases of each language."""
     return phrases.collocations(Tables(spark, folder).table("documents"))
+
+
+def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the passages that occur more than once."""
+    kept = repeats.remove_repeats(Tables(spark, folder).table("documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
