@@ -6,7 +6,7 @@ equal to the pivot go on to the next word, and their number is how often the phr
 Partitions that are too small to hold a frequent phrase are abandoned where they arise.
 
 Two things keep rare phrases from being shuffled: equal suffixes of a task travel once with their number,
-and a bit map of fixed size, filled from the counts of all pairs, tells which suffixes may be frequent at all.
+and bit maps of fixed size, filled from the counts of all words and pairs, tell where a suffix turns rare.
 """
 
 from __future__ import annotations
@@ -24,9 +24,9 @@ from shelfline.session import new_stage_root, stage
 
 MOST_WORDS = 4
 LEAST_COUNT = 30
-# Bits of the map of pairs (16 MB).  With more pairs it lets more suffixes through; the counts stay the same.
-PAIR_BITS = 1 << 27
-BYTES_AT_ONCE = 32 << 20
+# Bits of each map (16 MB).  With more words and pairs it lets more suffixes through; the counts stay the same.
+MAP_BITS = 1 << 27
+BYTES_AT_ONCE = 16 << 20
 SUFFIXES_IN_TASK = 250_000
 
 BREAK = b"\xff"  # between pieces; no byte of UTF-8
@@ -58,50 +58,70 @@ def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"lang": lang, "phrase": words[1:], "f": np.bincount(stream, minlength=len(words))[1:]})
 
 
-def _slots(lang: str, words: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """The place of each pair of words in the bit map."""
-    hashed = np.array([zlib.crc32(word) for word in words], dtype=np.uint64)
-    mixed = (hashed[first] << np.uint64(32) | hashed[second]) + np.uint64(zlib.crc32(lang.encode()))
-    mixed = (mixed ^ mixed >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
-    return ((mixed ^ mixed >> np.uint64(32)) % np.uint64(PAIR_BITS)).astype(np.int64)
+def bit_map(slots: DataFrame) -> np.ndarray:
+    """A map of MAP_BITS bits in which those at ``slots`` (slot) are set."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("slot") % 32)
+    words = slots.groupBy(F.expr("slot div 32").alias("word")).agg(F.bit_or(bit).alias("bits")).toPandas()
+    out = np.zeros(MAP_BITS // 32, dtype=np.uint32)
+    out[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).astype(np.uint32)
+    return out
 
 
-def _count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def is_set(bits: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    return (bits[slots // 32] >> (slots % 32).astype(np.uint32) & np.uint32(1)).astype(bool)
+
+
+def _frequent_streams(batches: Iterator[pd.DataFrame], frequent: np.ndarray):
+    """As ``streams``, with rare words as ends of pieces, and the hash of each word."""
     for lang, words, stream in streams(batches):
-        first, second = stream[:-1], stream[1:]
-        inside = (first > 0) & (second > 0)
-        pairs, n = np.unique(first[inside] * len(words) + second[inside], return_counts=True)
-        yield pd.DataFrame({"slot": _slots(lang, words, pairs // len(words), pairs % len(words)), "n": n})
+        start = zlib.crc32(lang.encode() + b" ")
+        hashed = np.array([zlib.crc32(word, start) for word in words], dtype=np.uint64)
+        kept = is_set(frequent, (hashed % np.uint64(MAP_BITS)).astype(np.int64))
+        yield lang, words, np.where(kept[stream], stream, 0), hashed
 
 
-def frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
-    """A bit for each place in the map whose pairs occur ``least`` times or more together."""
-    counted = texts.mapInPandas(_count_pairs, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("slot") % 32)
-    words = counted.groupBy(F.expr("slot div 32").alias("word")).agg(F.bit_or(bit).alias("bits")).toPandas()
-    out = np.zeros(PAIR_BITS // 32, dtype=np.uint32)
-    out[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).astype(np.uint32)
-    return out
+def _pair_slots(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The place in the map of pairs of hashed words."""
+    mixed = first << np.uint64(32) | second
+    mixed = (mixed ^ mixed >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
+    return ((mixed ^ mixed >> np.uint64(32)) % np.uint64(MAP_BITS)).astype(np.int64)
+
+
+def _count_pairs(frequent: np.ndarray):
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for _, words, stream, hashed in _frequent_streams(batches, frequent):
+            first, second = stream[:-1], stream[1:]
+            inside = (first > 0) & (second > 0)
+            pairs, n = np.unique(first[inside] * len(words) + second[inside], return_counts=True)
+            yield pd.DataFrame({"slot": _pair_slots(hashed[pairs // len(words)], hashed[pairs % len(words)]), "n": n})
+
+    return count
 
 
 COLUMNS = [f"w{n}" for n in range(1, MOST_WORDS + 1)]
 
 
-def _suffixes(frequent: np.ndarray):
-    """Suffixes cut before their first pair that is known to be rare, equal ones counted."""
+def _suffixes(frequent: np.ndarray, joined: np.ndarray, heavy: np.ndarray, tasks: int):
+    """Suffixes up to their first rare pair, equal ones counted, each with the task that sorts it.
+
+    Two leading words choose the task.  Pairs that lead too many suffixes for one are dealt out by all words; these
+    suffixes aren't ``whole``.
+    """
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for lang, words, stream in streams(batches):
+        for lang, words, stream, hashed in _frequent_streams(batches, frequent):
             padded = np.concatenate([stream, np.zeros(MOST_WORDS, np.int64)])
-            slot = _slots(lang, words, padded[:-1], padded[1:])
-            joined = (frequent[slot // 32] >> (slot % 32).astype(np.uint32) & np.uint32(1)).astype(bool) & (padded[:-1] > 0) & (padded[1:] > 0)
-            at = np.flatnonzero(joined[:len(stream)])
-            columns, going = {"w1": padded[at]}, np.ones(len(at), bool)
+            slot = _pair_slots(hashed[padded[:-1]], hashed[padded[1:]])
+            goes_on = is_set(joined, slot) & (padded[:-1] > 0) & (padded[1:] > 0)
+            at = np.flatnonzero(goes_on[:len(stream)])
+            columns, going = {"slot": slot[at], "w1": padded[at]}, np.ones(len(at), bool)
             for step in range(1, MOST_WORDS):
-                going = going & joined[at + step - 1]
+                going = going & goes_on[at + step - 1]
                 columns[f"w{step + 1}"] = np.where(going, padded[at + step], 0)
-            equal = pd.DataFrame(columns).groupby(COLUMNS, sort=False).size().reset_index(name="n")
-            words[0] = None  # where a suffix has ended
-            yield pd.DataFrame({"lang": lang, **{name: words[equal[name]] for name in COLUMNS}, "n": equal["n"]})
+            equal = pd.DataFrame(columns).groupby(["slot", *COLUMNS]).size().reset_index(name="n")
+            suffix = list(map(b" ".join, zip(*(words[equal[name]] for name in COLUMNS))))
+            whole, task = ~is_set(heavy, equal["slot"].to_numpy()), equal["slot"].to_numpy()
+            task[~whole] = [zlib.crc32(suffix[row]) for row in np.flatnonzero(~whole)]
+            yield pd.DataFrame({"task": task % tasks, "lang": lang, "suffix": suffix, "whole": whole, "n": equal["n"]})
 
     return cut
 
@@ -134,31 +154,28 @@ def equal_partitions(words: np.ndarray, n: np.ndarray, least: int, whole: np.nda
 
 def _sort(least: int):
     def sort(rows: pd.DataFrame) -> pd.DataFrame:
-        numbers = pd.factorize(np.concatenate([rows[name].to_numpy(object) for name in COLUMNS]))[0] + 1
         found = []
-        words = numbers.reshape(len(COLUMNS), -1).T
-        for lang, own in rows.groupby("lang").indices.items():
-            part = rows.iloc[own]
-            text = part[COLUMNS].to_numpy(object)
-            found += [(lang, b" ".join(text[at, :size]), size, count) for at, size, count in
-                      equal_partitions(words[own], part["n"].to_numpy(), least, part["whole"].to_numpy(bool))]
+        for lang, own in rows.groupby("lang"):
+            known = Numbers({BREAK: 0})
+            numbers = np.fromiter(map(known.__getitem__, b" ".join(own["suffix"]).split(b" ")), np.int64).reshape(-1, MOST_WORDS)
+            words = [*known]
+            found += [(lang, b" ".join(words[w] for w in numbers[at, :size]), size, count) for at, size, count in
+                      equal_partitions(numbers, own["n"].to_numpy(), least, own["whole"].to_numpy())]
         return pd.DataFrame(found, columns=["lang", "phrase", "words", "f"])
 
     return sort
 
 
-def frequent_phrases(texts: DataFrame, least: int, root: str) -> DataFrame:
+def frequent_phrases(texts: DataFrame, words: DataFrame, least: int, root: str) -> DataFrame:
     """Lang, phrase (binary), words and f of all phrases of 2 to 4 words that occur ``least`` times or more."""
-    schema = "lang string, " + ", ".join(f"{name} binary" for name in COLUMNS) + ", n long"
-    suffixes = stage(texts.mapInPandas(_suffixes(frequent_pairs(texts, least)), schema)
-                     .groupBy("lang", *COLUMNS).agg(F.sum("n").alias("n")), f"{root}/suffixes")
-    tasks = max(1, math.ceil(suffixes.count() / SUFFIXES_IN_TASK))
-    # Two leading words choose the task; a pair that leads too many suffixes for one is dealt out by all words.
-    lead = ["lang", "w1", "w2"]
-    heavy = (suffixes.groupBy(*lead).count().filter(F.col("count") > SUFFIXES_IN_TASK).select(*lead, F.lit(False).alias("whole")))
-    routed = (suffixes.join(heavy, lead, "left").withColumn("whole", F.coalesce("whole", F.lit(True)))
-              .withColumn("task", F.pmod(F.when(F.col("whole"), F.xxhash64(*lead)).otherwise(F.xxhash64("lang", *COLUMNS)), F.lit(tasks))))
-    parts = routed.groupBy("task").applyInPandas(_sort(least), "lang string, phrase binary, words int, f long")
+    hashed = F.crc32(F.concat(F.col("lang").cast("binary"), F.lit(b" "), "phrase"))
+    frequent = bit_map(words.filter(F.col("f") >= least).select((hashed % MAP_BITS).alias("slot")))
+    pairs = stage(texts.mapInPandas(_count_pairs(frequent), "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n"))
+                  .filter(F.col("n") >= least), f"{root}/pairs")
+    tasks = math.ceil((pairs.agg(F.sum("n")).first()[0] or 1) / SUFFIXES_IN_TASK)
+    cut = _suffixes(frequent, bit_map(pairs), bit_map(pairs.filter(F.col("n") > SUFFIXES_IN_TASK)), tasks)
+    parts = (texts.mapInPandas(cut, "task int, lang string, suffix binary, whole boolean, n int")
+             .groupBy("task").applyInPandas(_sort(least), "lang string, phrase binary, words int, f long"))
     return parts.groupBy("lang", "phrase", "words").agg(F.sum("f").alias("f")).filter(F.col("f") >= least)
 
 
@@ -175,7 +192,7 @@ def collocations(docs: DataFrame, most: int = 2000, least: int = LEAST_COUNT) ->
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text"))
     words = stage(texts.mapInPandas(_count_words, "lang string, phrase binary, f long")
                   .groupBy("lang", "phrase").agg(F.sum("f").alias("f")), f"{root}/words")
-    phrases = stage(frequent_phrases(texts, least, root).withColumn("phrase", F.col("phrase").cast("string")), f"{root}/phrases")
+    phrases = stage(frequent_phrases(texts, words, least, root).withColumn("phrase", F.col("phrase").cast("string")), f"{root}/phrases")
     counts = phrases.select("lang", "phrase", "f").unionByName(
         words.filter(F.col("f") >= least).withColumn("phrase", F.col("phrase").cast("string")))
 
