@@ -12,13 +12,14 @@ The documents are shuffled once, and every table beside them grows in proportion
 
 from __future__ import annotations
 
-import hashlib
 import math
 from collections.abc import Callable, Iterator
+from itertools import compress
 
 import ahocorasick
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,9 +27,12 @@ PASSAGE_WORDS = 35
 SEED_WORDS = 16
 SHARD_BYTES = 8 << 20
 # Words that one automaton holds; a shard with more passages compiles several.
-AUTOMATON_WORDS = 1_000_000
+AUTOMATON_WORDS = 500_000
 REMEMBERED = 1_000_000
 
+# Word numbers are spelled in two letters, since an automaton looks through the letters of a state one by one.
+LETTERS = 128
+
 _STEP = 0x9E3779B97F4A7C15
 
 
@@ -38,7 +42,7 @@ class WordHashes(dict):
     def __missing__(self, word: bytes) -> int:
         if len(self) >= REMEMBERED:
             self.clear()
-        self[word] = value = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
+        self[word] = value = xxhash.xxh3_64_intdigest(word)
         return value
 
 
@@ -61,6 +65,14 @@ def hash_runs(hashes: np.ndarray, size: int) -> np.ndarray:
     return (mixed ^ mixed >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9)
 
 
+class WordNumbers(dict):
+    """Numbers words in order of appearance."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self)
+        return number
+
+
 class Stream:
     """The words of some texts, one after the other, as hashes."""
 
@@ -123,22 +135,23 @@ def merge_passages(places: np.ndarray, n: np.ndarray) -> list[tuple[int, int]]:
     return [*zip(places[first].tolist(), (places[last] + PASSAGE_WORDS).tolist())]
 
 
-def locate(words: list[int], sizes: np.ndarray, passages: list[tuple[int, int]]) -> np.ndarray:
+def locate(words: np.ndarray, sizes: np.ndarray, passages: list[tuple[int, int]]) -> np.ndarray:
     """Which of ``words`` (numbers) lie in an occurrence of a passage, given as [start, end) of one occurrence.
 
     ``sizes`` are the lengths of the texts that the words form; an occurrence lies within one.
     """
     edges, waiting = np.zeros(len(words) + 1, np.int64), list(passages)
-    texts = [(int(end - size), tuple(words[end - size:end])) for size, end in zip(sizes, np.cumsum(sizes)) if size >= PASSAGE_WORDS]
+    letters = np.stack([words % LETTERS, LETTERS + words // LETTERS], axis=1).ravel().tolist()
+    texts = [(2 * int(end - size), tuple(letters[2 * (end - size):2 * end])) for size, end in zip(sizes, np.cumsum(sizes)) if size >= PASSAGE_WORDS]
     while waiting:
         automaton, room = ahocorasick.Automaton(ahocorasick.STORE_LENGTH, ahocorasick.KEY_SEQUENCE), AUTOMATON_WORDS
         while waiting and room > 0:
             start, end = waiting.pop()
-            automaton.add_word(tuple(words[start:end]))
+            automaton.add_word(tuple(letters[2 * start:2 * end]))
             room -= end - start
         automaton.make_automaton()
         found = np.array([(begin + last + 1 - length, begin + last + 1) for begin, text in texts for last, length in automaton.iter(text)],
-                         dtype=np.int64).reshape(-1, 2)
+                         dtype=np.int64).reshape(-1, 2) // 2
         np.add.at(edges, found[:, 0], 1)
         np.add.at(edges, found[:, 1], -1)
     return np.cumsum(edges)[:-1] > 0
@@ -151,16 +164,17 @@ def _remove(docs: pd.DataFrame, places: pd.DataFrame) -> pd.DataFrame:
     docs = _in_order(docs)
     split = [(text or b"").split() for text in docs["text"]]
     sizes = np.array([len(words) for words in split], dtype=np.int64)
-    ends = np.cumsum(sizes)
-    removed = np.zeros(int(sizes.sum()), bool)
+    removed, n_removed = np.zeros(int(sizes.sum()), bool), np.zeros(len(docs), np.int64)
     if len(places):
-        numbers: dict[bytes, int] = {}
-        stream = [numbers.setdefault(word, len(numbers)) for words in split for word in words]
-        removed = locate(stream, sizes, merge_passages(places["place"].to_numpy(np.int64), places["n"].to_numpy()))
-    kept = [[word for word, gone in zip(words, removed[end - len(words):end].tolist()) if not gone] if removed[end - len(words):end].any() else words
-            for words, end in zip(split, ends)]
-    return pd.DataFrame({"id": docs["id"], "n_words": sizes, "n_removed": sizes - np.array([len(words) for words in kept], dtype=np.int64),
-                         "text": [b" ".join(words) for words in kept]})
+        known = WordNumbers()
+        numbers = np.concatenate([np.fromiter(map(known.__getitem__, words), np.int64) for words in split])
+        removed = locate(numbers, sizes, merge_passages(places["place"].to_numpy(np.int64), places["n"].to_numpy()))
+    for row, (size, end) in enumerate(zip(sizes, np.cumsum(sizes))):
+        gone = removed[end - size:end]
+        n_removed[row] = np.count_nonzero(gone)
+        if n_removed[row]:
+            split[row] = list(compress(split[row], (~gone).tolist()))
+    return pd.DataFrame({"id": docs["id"], "n_words": sizes, "n_removed": n_removed, "text": list(map(b" ".join, split))})
 
 
 def recurring(found: DataFrame) -> DataFrame:
