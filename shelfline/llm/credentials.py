@@ -158,7 +158,7 @@ def scan(docs: DataFrame, owner: str = "source", copied_by: int = COPIED_BY) ->
     """Secret-looking spans of every document and how many of them look live.
 
     Doc_id, n_assign, n_access, n_hex, base_spans (``kind:start:end`` of those three kinds,
-    comma-joined, ends exclusive), spans (base_spans, then the live ones of MORE_KINDS), n_copied
+    comma-joined, ends exclusive), spans (those and the live ones of MORE_KINDS, by start and kind), n_copied
     (spans whose value ``copied_by`` or more owners hold), n_live (the others) and
     most_repositories (documents that hold the most common value).  A value's holders are all
     documents with it, bare repeats included.  A null text is empty.  A null owner is an owner.
@@ -181,11 +181,18 @@ def scan(docs: DataFrame, owner: str = "source", copied_by: int = COPIED_BY) ->
                    F.sum(F.when(live, F.col("n_base") + F.size("more")).otherwise(0)).alias("n_live"),
                    F.max("repositories").alias("most_repositories"),
                    F.array_sort(F.flatten(F.collect_list("more"))).alias("more")))
-    names = F.array(*[F.lit(k) for k in MORE_KINDS])
-    listed = F.transform("more", lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"].cast("string"), s["end"].cast("string")))
-    base = F.when(F.col("base_spans") != "", F.col("base_spans"))
+    names = F.array(*[F.lit(k) for k in (*KINDS, *MORE_KINDS)])
+
+    def base_span(span):
+        kind, start, end = (F.split(span, ":")[n] for n in range(3))
+        return F.struct(start.cast("int").alias("start"), (F.array_position(names, kind) - 1).cast("int").alias("kind"), end.cast("int").alias("end"))
+
+    base = F.transform(F.filter(F.split("base_spans", ","), lambda s: s != ""), base_span)
+    added = F.transform("more", lambda s: F.struct(s["start"].alias("start"), (s["kind"] + len(KINDS)).alias("kind"), s["end"].alias("end")))
+    spans = F.transform(F.array_sort(F.concat(base, F.coalesce(added, F.filter(base, lambda s: F.lit(False))))), lambda s: F.concat_ws(
+        ":", F.get(names, s["kind"]), s["start"].cast("string"), s["end"].cast("string")))
     return (found.join(judged, "row", "left")
             .select("doc_id", "n_assign", "n_access", "n_hex", "base_spans",
-                    F.concat_ws(",", base, F.when(F.size("more") > 0, F.array_join(listed, ","))).alias("spans"),
+                    F.array_join(spans, ",").alias("spans"),
                     "n_copied", "n_live", "most_repositories")
             .fillna(0, ["n_copied", "n_live", "most_repositories"]))

@@ -139,6 +139,14 @@ def test_windows(benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
             .groupBy("phrase").agg(F.collect_set(F.col("item_id").cast("long")).alias("items")))
 
 
+def passes(windows: DataFrame, min_words: int | None) -> Iterator[Windows]:
+    """The windows that one pass over the corpus after the other looks up."""
+    number = max(1, math.ceil(windows.count() / WINDOWS_IN_PASS))
+    for turn in range(number):
+        part = windows.filter(F.pmod(F.xxhash64("phrase"), F.lit(number)) == turn).toPandas()
+        yield Windows([bytes(p) for p in part["phrase"]], [list(i) for i in part["items"]], min_words)
+
+
 RUNS, ITEMS = "cast(array() as array<struct<start:int,end:int>>)", "cast(array() as array<bigint>)"
 FOUND = {"n_words": "0L", "runs": RUNS, "items": ITEMS, "exact_runs": RUNS, "exact_items": ITEMS}
 
@@ -154,15 +162,12 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW
     """
     root = new_stage_root(docs.sparkSession)
     windows = stage(test_windows(benchmark, size), f"{root}/windows")
-    passes = max(1, math.ceil(windows.count() / WINDOWS_IN_PASS))
+    all_known = list(passes(windows, min_words))
     kept = docs.drop(*FOUND)
     out = kept.columns if keep is None else keep
     found = kept.withColumns({name: F.expr(empty) for name, empty in FOUND.items()})
-    for number in range(passes):
-        part = windows.filter(F.pmod(F.xxhash64("phrase"), F.lit(passes)) == number).toPandas()
-        known = Windows([bytes(p) for p in part["phrase"]], [list(i) for i in part["items"]], min_words)
-
-        last = number == passes - 1
+    for number, known in enumerate(all_known):
+        last = number == len(all_known) - 1
         schema = found.select(*(out if last else kept.columns), *FOUND).schema
 
         def look_up(batches: Iterator[pd.DataFrame], known: Windows = known,
@@ -209,9 +214,22 @@ def report(docs: DataFrame, benchmark: DataFrame, near_words: int = NEAR_WORDS)
                        F.array_join(F.transform("_near", lambda i: i.cast("string")), ",").alias("near_items"))
 
 
+def finder(known: Windows):
+    """A function of a text column: whether the text has any of the windows."""
+    @F.pandas_udf("boolean")
+    def has_window(texts: pd.Series) -> pd.Series:
+        slices = texts.str.len().fillna(0).cumsum() // CHARS_AT_ONCE
+        return pd.concat([_search(known, some.tolist())["runs"].map(bool) for _, some in texts.groupby(slices.to_numpy())], ignore_index=True)
+
+    return has_window
+
+
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, near_words: int = NEAR_WORDS) -> DataFrame:
     """The documents without any passage of a test item, exact or near, with all their columns.
 
     Near ones go too: a test item with a word changed gives its answer away as well.
     """
-    return find_contamination(docs, benchmark, min_words=near_words).filter(F.size("runs") == 0).select(*docs.columns)
+    windows = stage(test_windows(benchmark), f"{new_stage_root(docs.sparkSession)}/windows")
+    for known in passes(windows, near_words):
+        docs = docs.filter(~finder(known)("text"))
+    return docs

@@ -36,7 +36,7 @@ TRAINING_DOCS = 8_000
 # Letters that stems may have, besides whole words, and toxic documents that a stem must explain.
 STEM_LETTERS = range(4, 9)
 LEAST_DOCS = 3
-REMEMBERED = 400_000
+REMEMBERED = 100_000
 
 
 def switch(on: int) -> dict[tuple[int, int], int]:
@@ -186,27 +186,35 @@ def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCS) -> Gram
              .agg(F.sum(F.size("docs")).alias("clean")).toPandas())
     seen = toxic.merge(clean, on="stem", how="left").fillna({"clean": 0}).sort_values("stem")
     grammar = Grammar(choose_stems(seen))
-    learned = matched(taught, grammar, ["toxic"]).select("toxic", "matches").toPandas()
+    learned = matched(taught, grammar).toPandas()
     if len(learned):
         grammar.weights = fit_weights(np.stack(learned["matches"]), learned["toxic"].to_numpy(dtype=float))
     return grammar
 
 
-def matched(docs: DataFrame, grammar: Grammar, keep: list[str]) -> DataFrame:
-    """``keep`` columns, matches (16 counts) and score of every document."""
-    stems, weights = sorted(grammar.stems), grammar.weights
+def matched(docs: DataFrame, grammar: Grammar) -> DataFrame:
+    """Toxic and matches (16 counts) of labelled documents."""
+    stems = sorted(grammar.stems)
 
     def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        own = Grammar(stems, weights)
+        own = Grammar(stems)
         for batch in batches:
-            found = [own.matches(t) for t in batch["text"]]
-            out = batch[keep].copy()
-            out["matches"] = found
-            out["_score"] = own.scores(np.array(found).reshape(-1, 16))
-            yield out
+            yield pd.DataFrame({"toxic": batch["toxic"], "matches": [own.matches(t) for t in batch["text"]]})
+
+    return docs.select("toxic", "text").mapInPandas(match, "toxic long, matches array<long>")
+
+
+def scorer(grammar: Grammar):
+    """A function of a text column that gives scores; the other columns of its table stay where they are."""
+    stems, weights = sorted(grammar.stems), grammar.weights
+
+    @F.pandas_udf("double")
+    def score_texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        own = Grammar(stems, weights)
+        for texts in batches:
+            yield pd.Series(own.scores(np.array([own.matches(t) for t in texts]).reshape(-1, 16)))
 
-    schema = docs.select(*keep, F.array(F.lit(0).cast("long")).alias("matches"), F.lit(0.0).alias("_score")).schema
-    return docs.select(*dict.fromkeys(["text", *keep])).mapInPandas(match, schema)
+    return score_texts
 
 
 def score(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -215,11 +223,10 @@ def score(docs: DataFrame, labels: DataFrame) -> DataFrame:
     A null text is scored like an empty one.  Null labels teach nothing; without any labels the
     grammar's own weights hold and only threats count.  Repeated rows each get the same score.
     """
-    return matched(docs, train(docs, labels), ["doc_id"]).select(
-        "doc_id", held_out(F.col("doc_id")).alias("held_out"), F.col("_score").alias("score"),
-        (F.col("_score") >= 0.5).cast("int").alias("predicted"))
+    scored = docs.select("doc_id", scorer(train(docs, labels))("text").alias("score"))
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that aren't scored as toxic, with all their columns."""
-    return matched(docs, train(docs, labels), docs.columns).filter("_score < 0.5").select(*docs.columns)
+    return docs.filter(scorer(train(docs, labels))("text") < 0.5)
