@@ -97,7 +97,7 @@ class Load:
             if table == "ytd_snapshots":
                 batch = _later_snapshots(batch, stored)
             else:
-                key = ("source_file", "line_no") if table == "ledger_lines" else batch.columns
+                key = ("source_file", "line_no") if table in ("ledger_lines", "banner_feed") else batch.columns
                 batch = merge.join_by_key(batch, stored, key, "left_anti")
         batch.write.mode("errorifexists").parquet(f"{path}/{self.run_id}")
         return self.spark.read.parquet(f"{path}/*").select(*batch.columns)
@@ -138,15 +138,17 @@ class Load:
 
 
 def _later_snapshots(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """Snapshot files that end after all stored ones of their division and year.
+    """Further lines of stored snapshot files, and files that end after all stored ones of their division and year.
 
     Earlier weeks are already loaded, as part of a later difference if not on their own.
     """
+    known = stored.select("source_file").distinct()
     year = ["division", "end_year"]
     last = (snapshots.snapshot_files(stored).filter("origin_ok").groupBy(*year)
             .agg(F.max("end_week").alias("_last")))
     loaded = snapshots.snapshot_files(batch).join(last, year).filter("end_week <= _last")
-    return batch.join(loaded.select("source_file"), "source_file", "left_anti").select(*batch.columns)
+    refused = loaded.select("source_file").join(known, "source_file", "left_anti")
+    return snapshots.new_lines(batch.join(refused, "source_file", "left_anti").select(*batch.columns), stored)
 
 
 def load_week(spark: SparkSession, raw_root: str, store: str, as_of: str) -> DataFrame:
@@ -174,7 +176,12 @@ def load_week(spark: SparkSession, raw_root: str, store: str, as_of: str) -> Dat
     known = ws.warehouse_lines.join(ws.catalog.select("code"), "code", "left_semi")
     run.report("unknown_warehouse_codes",
                ws.warehouse_lines.join(ws.catalog.select("code"), "code", "left_anti"))
-    run.merge("warehouse_stock", sheets.latest_warehouse_stock(known))
+    # A late, older report doesn't replace newer stock.
+    newest = sheets.latest_warehouse_stock(known)
+    stored_stock = read_table(spark, store, "warehouse_stock")
+    if stored_stock is not None:
+        newest = sheets.latest_warehouse_stock(newest.unionByName(stored_stock))
+    run.merge("warehouse_stock", newest)
 
     # Deliveries: quarantine, then offsets before the deliveries they answer.
     run.report("delivery_quarantine",
@@ -199,10 +206,11 @@ def load_week(spark: SparkSession, raw_root: str, store: str, as_of: str) -> Dat
     run.report("scan_quarantine", facts.scan_quarantine(new.scan_lines, ws.parsed_ledger, ws.catalog))
     run.report("snapshot_refused", new.snapshot_files.join(
         ws.accepted_snapshots.select("source_file"), "source_file", "left_anti"))
-    run.merge("sales", ws.sales_fact, complete=True)
-    shared = read_table(spark, store, "banner_sales")
-    if shared is not None:  # facts of other exports, which the scan lines know nothing of
-        run.merge("sales", shared.select(*facts.SALES_COLUMNS))
+    whole, shared = ws.sales_fact, read_table(spark, store, "banner_sales")
+    if shared is not None:  # facts of other exports, which go before those of the same key
+        shared = shared.select(*facts.SALES_COLUMNS)
+        whole = merge.join_by_key(whole, shared.select(*facts.SALES_KEY), facts.SALES_KEY, "left_anti").unionByName(shared)
+    run.merge("sales", whole, complete=True)
     run.merge("loaded_weeks", facts.loaded_weeks(ws.sales_fact, ws.accepted_snapshots))
 
     # Ghost stock that earlier write-offs and offsets leave, with ids stable on rerun.
@@ -211,16 +219,58 @@ def load_week(spark: SparkSession, raw_root: str, store: str, as_of: str) -> Dat
     return run.summary()
 
 
+def load_history(spark: SparkSession, history: DataFrame, store: str) -> DataFrame:
+    """Append historical sales files to the stored sales; returns an account of every file.
+
+    A file is refused whole if a row names another division than the one it is meant for; the refused files are
+    reported with the divisions they name.  Rows of the others are appended as they are, equal ones included.  One task
+    writes all rows of a file, so a file is stored whole or not at all: loading again adds nothing, and a load that was
+    stopped goes on with the files that are missing.
+    """
+    run = Load(spark, store)
+    foreign = ~F.col("division").eqNullSafe(F.col("target_division"))
+    files = stage(history.groupBy("source_file").agg(
+        F.count("*").alias("file_rows"), F.count_if(foreign).alias("foreign_rows"),
+        F.array_join(F.array_sort(F.collect_set(F.when(foreign, F.coalesce("division", F.lit("null"))))), ",").alias("foreign_divisions"),
+        F.sum("qty").alias("_qty"), F.sum("sales").alias("_sales")).withColumn("accepted", F.col("foreign_rows") == 0),
+        f"{new_stage_root(spark)}/history_files")
+    run.report("history_refused", files.filter("not accepted").select("source_file", "file_rows", "foreign_rows", "foreign_divisions"))
+    wanted = files.filter("accepted").select("source_file")
+    loaded = read_history(spark, store)
+    if loaded is not None:
+        wanted = wanted.join(loaded.select("source_file").distinct(), "source_file", "left_anti")
+    (history.join(wanted, "source_file", "left_semi").select("source_file", *facts.SALES_COLUMNS).repartition("source_file")
+     .write.mode("append").partitionBy("division").parquet(f"{run.store}/sales_history"))
+    added = lambda column, type_: F.when(F.col("accepted"), F.coalesce(column, F.lit(0))).otherwise(0).cast(type_)
+    return files.select("source_file", "file_rows", "foreign_rows", "accepted", added("_qty", "bigint").alias("added_units"),
+                        added("_sales", "decimal(18,2)").alias("added_sales"))
+
+
+def read_history(spark: SparkSession, store: str) -> DataFrame | None:
+    """The historical sales loaded so far, with their source_file (None if there are none)."""
+    path = f"{store.rstrip('/')}/sales_history"
+    fs, folder = _fs(spark, path)
+    if not fs.exists(folder) or not any(s.isDirectory() and "=" in s.getPath().getName() for s in fs.listStatus(folder)):
+        return None
+    return spark.read.parquet(path)
+
+
+def read_sales(spark: SparkSession, store: str) -> DataFrame | None:
+    """The stored sales fact: the weekly loads' rows, one per key, and the historical ones."""
+    parts = [table.select(*facts.SALES_COLUMNS) for table in (read_table(spark, store, "sales"), read_history(spark, store)) if table is not None]
+    return reduce(DataFrame.unionByName, parts) if parts else None
+
+
 def load_banners(spark: SparkSession, raw_root: str, store: str) -> DataFrame:
     """Load the daily exports that divisions share into the stored sales; returns their fact rows.
 
-    Refused lines are written to a report with their reason, and the weeks loaded are recorded.
-    Loading the same files again changes nothing.
+    The facts come from all lines loaded so far, so files may arrive in pieces, and loading them again changes
+    nothing.  Refused lines are written to a report with their reason, and the weeks loaded are recorded.
     """
     run = Load(spark, store)
     ws = Workspace(spark, raw_root)
     settings = ws.division_settings
-    lines = banners.counted_lines(ws.t.banner_feed, ws.t.store_routes, settings)
+    lines = banners.counted_lines(run.all_lines("banner_feed", ws.t.banner_feed), ws.t.store_routes, settings)
     run.report("banner_quarantine", banners.banner_quarantine(lines, ws.parsed_ledger, ws.catalog))
     batch = stage(banners.banner_sales(lines, ws.parsed_ledger, ws.catalog, settings, ws.fiscal_days),
                   f"{new_stage_root(spark)}/banner_sales")

@@ -408,9 +408,10 @@ class RestockRun:
         w = self.ws
         self.stock = w.on_hand
         self.low = stock.low_return_rows(self.stock, w.division_settings)
-        self.buckets = space.open_buckets(space.bucket_space(self.stock, w.assignments, w.layouts),
-                                          w.division_settings)
-        self.room = space.store_space(self.stock, w.assignments, w.layouts)
+        self.racks = sheets.refitted_layouts(w.t.rack_layouts, w.t.rack_revisions)
+        self.space = space.bucket_space(self.stock, w.assignments, self.racks)
+        self.buckets = space.open_buckets(self.space, w.division_settings)
+        self.room = space.store_space(self.stock, w.assignments, self.racks)
         approved = approval.approved_items(w.prices, w.warehouse_stock, w.catalog)
         self.pool = approval.stocked_pool(approved, w.division_settings)
         self.initial = approval.initial_order(self.pool)
@@ -551,8 +552,8 @@ def price_gap(spark: SparkSession, root: str) -> DataFrame:
     return sales.price_gap(ws.sales_fact, ws.catalog, ws.prices)
 
 
-def store_range_sales(spark: SparkSession, root: str, year: int = 2024, low: int = 100,
-                      high: int = 199) -> DataFrame:
+def store_range_sales(spark: SparkSession, root: str, year: int = 2024, low: int = 400,
+                      high: int = 499) -> DataFrame:
     """A year's sales of stores outside a range of store numbers."""
     return sales.store_range_sales(_ws(spark, root).sales_fact, year, low, high)
 
@@ -625,6 +626,12 @@ def append_fact_backfill(spark: SparkSession, batch: DataFrame, division: str,
     return spark.read.parquet(path).filter(F.col("division") == division).select(*SALES_COLUMNS)
 
 
+def load_sales_history(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Append the historical sales files to the stored sales, each once; an account of every file."""
+    from shelfline.plans import jobs
+    return jobs.load_history(spark, _ws(spark, root).t.sales_history, store or f"{new_stage_root(spark)}/warehouse")
+
+
 # ------------------------------------------------------------------ report runs
 
 def internal_report_run(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -639,7 +646,7 @@ def external_report_run(spark: SparkSession, root: str, out_dir: str | None = No
     """Write the weekly partner report; returns rows written per part and division."""
     ws = _ws(spark, root, as_of)
     out = out_dir or f"{new_stage_root(spark)}/external_report"
-    return reports.write_report(spark, reports.external_parts(ws, _no_scan(ws)), out)
+    return reports.write_report(spark, reports.external_parts(ws, _no_scan(ws), RestockRun(ws).orders), out)
 
 
 def chain_report_run(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

@@ -31,7 +31,7 @@ def internal_parts(run) -> dict[str, DataFrame]:
         "on_hand": run.stock,
         "on_hand_after_restock": run.after,
         "restock_reasons": run.reasons,
-        "bucket_space": space.bucket_space(run.stock, w.assignments, w.layouts),
+        "bucket_space": run.space,
         "store_space": run.room,
         "high_returns": stock.high_returns(run.stock, w.division_settings),
         "store_rank": sales.store_rank(w.sales_fact, sales.reporting_context(
@@ -39,15 +39,16 @@ def internal_parts(run) -> dict[str, DataFrame]:
         "approved_items": approval.approved_items(w.prices, w.warehouse_stock, w.catalog).select(
             "division", "code", "display_size", "item_group", "store_price", "on_hand",
             "case_size", "cases"),
-        "store_program_summary": space.store_program_summary(w.assignments, w.layouts, w.roster),
+        "store_program_summary": space.store_program_summary(w.assignments, run.racks, w.roster),
     }
 
 
-def external_parts(ws: Workspace, no_scan: DataFrame) -> dict[str, DataFrame]:
-    """The report for retail partners: store sales, leaders, summaries, no-scan lists, stock."""
+def external_parts(ws: Workspace, no_scan: DataFrame, orders: DataFrame) -> dict[str, DataFrame]:
+    """The report for retail partners: order lines, store sales, leaders, summaries, no-scan lists, stock."""
     ctx = sales.reporting_context(ws.sales_fact, ws.division_settings)
     comparison = sales.store_comparison(ws.sales_fact, ws.catalog, ctx, "sales")
     return {
+        "restock_orders": orders,
         "store_sales_comparison": comparison,
         "store_units_comparison": sales.store_comparison(ws.sales_fact, ws.catalog, ctx, "qty"),
         "top_stores": sales.top_stores(comparison),

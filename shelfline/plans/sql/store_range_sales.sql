@@ -1,3 +1,3 @@
--- 2024 sales per division of stores outside 100-199.
+-- 2024 sales per division of stores outside 400-499.
 SELECT division, sum(sales)::DECIMAL(18,2) AS sales FROM sales_fact
-WHERE store_year = 2024 AND store NOT BETWEEN 100 AND 199 GROUP BY division
+WHERE store_year = 2024 AND store NOT BETWEEN 400 AND 499 GROUP BY division

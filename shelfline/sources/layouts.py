@@ -24,20 +24,20 @@ def _all_or_null(cols: list[str]) -> F.Column:
     return total
 
 
-def daily_wide(df: DataFrame, header_date: F.Column | str = "header_date") -> DataFrame:
+def daily_wide(df: DataFrame, header_date: F.Column | str = "header_date", keep: tuple[str, ...] = ()) -> DataFrame:
     """A week per row with seven daily unit and sales columns, to one line per row.
 
     Input: ``store``, ``upc``, ``units_1`` .. ``units_7`` and ``sales_1`` ..
     ``sales_7`` (Sunday first) and ``header_date``, the date that the file's
     header names, joined onto its rows.  A blank day makes the
     week's sum blank; the file's total row (no store, or upc ``TOTAL``) drops.
-    The line bears the header's date as it is.
+    The line bears the header's date as it is.  Columns in ``keep`` stay.
     """
     dated = F.col(header_date) if isinstance(header_date, str) else header_date
     units = _all_or_null([f"units_{i}" for i in range(1, DAYS + 1)])
     sales = _all_or_null([f"sales_{i}" for i in range(1, DAYS + 1)])
     return (df.filter(F.col("store").isNotNull() & ~F.upper(F.trim("upc")).eqNullSafe("TOTAL"))
-            .select("store", F.trim("upc").alias("upc"),
+            .select(*keep, "store", F.trim("upc").alias("upc"),
                     dated.alias("day"),
                     units.cast("bigint").alias("units"),
                     sales.cast("decimal(14,2)").alias("net_amount")))
@@ -99,29 +99,15 @@ def check_manufacturer(df: DataFrame, vendor: str, column: str = "manufacturer")
                     F.col(column).alias("detail")))
 
 
-def banner_dated(df: DataFrame, banner_date: F.Column | str = "banner_date") -> DataFrame:
+def banner_dated(df: DataFrame, banner_date: F.Column | str = "banner_date", keep: tuple[str, ...] = ()) -> DataFrame:
     """A feed dated by its banner, with the UPC leading the item text.
 
     Input: ``store``, ``item`` (the 11-digit UPC, then a description),
     ``units``, ``net_amount`` and the date read from the file's banner
-    (``banner_date``, joined onto its rows).  Rows without a store drop.
+    (``banner_date``, joined onto its rows).  Rows without a store drop.  Columns in ``keep`` stay.
     """
     day = F.col(banner_date) if isinstance(banner_date, str) else banner_date
     return (df.filter(F.col("store").isNotNull())
-            .select("store", F.substring(F.trim(F.col("item")), 1, 11).alias("upc"),
+            .select(*keep, "store", F.substring(F.trim(F.col("item")), 1, 11).alias("upc"),
                     day.alias("day"), F.col("units").cast("bigint").alias("units"),
                     F.col("net_amount").cast("decimal(14,2)").alias("net_amount")))
-
-
-def multi_banner(df: DataFrame) -> DataFrame:
-    """A daily feed of several banners: separator rows drop, and so do empty lines.
-
-    Input: ``store``, ``upc``, ``day``, ``units``, ``net_amount``.  A row
-    of dashes (no day) separates banners; lines count only when both amount
-    and units are non-zero.  Routing stores to divisions is ``route_stores``.
-    """
-    return (df.filter(F.col("day").isNotNull() & ~F.trim(F.col("upc")).rlike("^-+$"))
-            .filter((F.col("net_amount") != 0) & (F.col("units") != 0))
-            .select("store", F.trim("upc").alias("upc"), "day",
-                    F.col("units").cast("bigint").alias("units"),
-                    F.col("net_amount").cast("decimal(14,2)").alias("net_amount")))

@@ -8,10 +8,11 @@ total row, may split a (store, UPC) over two lines and carry foreign UPCs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.functions import division_key, is_eleven_digits
+from shelfline.operators.merge import join_by_key
 
 # The vendor's own 11-digit UPC range, inclusive.
 OWN_UPC_LOW = 40123400000
@@ -56,6 +57,18 @@ def snapshot_files(ytd: DataFrame) -> DataFrame:
                 F.lit(False))))
 
 
+def new_lines(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """Lines of ``batch`` that aren't stored yet.
+
+    The files have no line numbers, so equal lines are told apart by their number within a delivery: a file sent again
+    adds nothing, and a file that comes in parts adds up.
+    """
+    def numbered(lines: DataFrame) -> DataFrame:
+        return lines.withColumn("_copy", F.row_number().over(Window.partitionBy(*batch.columns).orderBy(F.lit(1))))
+
+    return join_by_key(numbered(batch), numbered(stored.select(*batch.columns)), [*batch.columns, "_copy"], "left_anti").drop("_copy")
+
+
 def snapshot_lines(ytd: DataFrame) -> DataFrame:
     """Own-UPC lines of each file, summed per (source_file, store, upc)."""
     return (ytd.filter(F.col("store").isNotNull() & (F.col("upc") != "TOTAL"))

@@ -15,7 +15,7 @@ RAW_TABLES = (
     "scan_feed", "ytd_snapshots", "ledger_lines", "stock_corrections",
     "store_roster", "program_sheet", "rack_layouts", "item_catalog",
     "price_sheet", "warehouse_report", "division_settings", "fiscal_days",
-    "rack_revisions", "banner_feed", "store_routes",
+    "rack_revisions", "banner_feed", "store_routes", "sales_history",
 )
 
 

@@ -25,10 +25,13 @@ def test_load_then_replay(spark, data_dir, tmp_path):
 
 
 def test_three_loads_equal_one(spark, data_dir, tmp_path):
-    """Lines that come late, restated lines and snapshots that build on earlier loads."""
+    """Lines that come late, restated lines, and snapshots that come in parts and build on earlier loads; then all again."""
     root, store = f"{data_dir}/sf0.001", str(tmp_path / "store")
     part = {"scan_feed": F.pmod(F.hash("loaded_at"), F.lit(3)), "ledger_lines": F.pmod(F.hash("source_file"), F.lit(3)),
-            "ytd_snapshots": F.when(F.col("end_label") < "THRU 202330", 0).when(F.col("end_label") < "THRU 202420", 1).otherwise(2),
+            "ytd_snapshots": F.when(F.col("end_label") < "THRU 202330", F.pmod(F.hash("store", "upc"), F.lit(3)))
+                              .when(F.col("end_label") < "THRU 202420", F.pmod(F.hash("store", "upc"), F.lit(2)) + 1).otherwise(2),
+            "banner_feed": F.pmod(F.hash("line_no"), F.lit(3)),
+            "warehouse_report": F.when(F.col("report_date") < "2024-01-01", 2).otherwise(0),
             "program_sheet": F.when(F.col("sheet_date") < "2023-07-01", 0).when(F.col("sheet_date") < "2024-03-01", 1).otherwise(2)}
     for week in range(3):
         folder = str(tmp_path / f"week{week}")
@@ -36,7 +39,12 @@ def test_three_loads_equal_one(spark, data_dir, tmp_path):
             rows = spark.read.parquet(f"{root}/{name}.parquet")
             rows.filter(part.get(name, F.lit(week)) == week).write.parquet(f"{folder}/{name}.parquet")
         jobs.load_week(spark, folder, store, "2024-12-29")
-    whole = {"sales": q.load_scan_sales(spark, root).unionByName(q.load_ytd_snapshot_sales(spark, root)),
+        jobs.load_banners(spark, folder, store)
+    counts = jobs.load_week(spark, root, store, "2024-12-29")
+    assert counts.filter("table in ('sales', 'deliveries', 'warehouse_stock') and (insert > 0 or update > 0)").count() == 0
+    shared = q.load_banner_sales(spark, root)
+    whole = {"sales": q.load_scan_sales(spark, root).unionByName(q.load_ytd_snapshot_sales(spark, root)).unionByName(shared),
+             "banner_sales": shared, "warehouse_stock": q.load_warehouse_report(spark, root),
              "deliveries": q.load_delivery_ledger(spark, root)}
     for table, want in whole.items():
         got = jobs.read_table(spark, store, table).select(*want.columns)

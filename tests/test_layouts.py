@@ -65,13 +65,3 @@ def test_banner_dated_takes_the_upc_from_the_item(spark):
         "store bigint, item string, units bigint, net_amount decimal(14,2)")
     rows = layouts.banner_dated(df.selectExpr("*", "DATE'2024-05-04' AS banner_date")).collect()
     assert [(r.store, r.upc, r.day) for r in rows] == [(101, "40123400001", dt.date(2024, 5, 4))]
-
-
-def test_multi_banner_drops_separators_and_empty_lines(spark):
-    df = spark.createDataFrame(
-        [(101, "40123400001", dt.date(2024, 5, 4), 1, Decimal("4.00")),
-         (None, "-----", None, None, None),
-         (102, "40123400002", dt.date(2024, 5, 4), 0, Decimal("4.00")),
-         (103, "40123400003", dt.date(2024, 5, 4), 2, Decimal("0.00"))],
-        "store bigint, upc string, day date, units bigint, net_amount decimal(14,2)")
-    assert [r.store for r in layouts.multi_banner(df).collect()] == [101]

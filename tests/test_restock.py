@@ -17,7 +17,7 @@ def test_orders_respect_bucket_store_and_hold_limits(spark, data_dir):
     # Made up for the test: every rack a hundred times its size, so stores have room.
     big = tables.rack_layouts.select(
         "program_id", *[(F.col(c) * 100).cast("decimal(18,2)").alias(c) for c in LAYOUT_COLUMNS])
-    run = q.RestockRun(Workspace(spark, tables=tables.with_overrides(rack_layouts=big)))
+    run = q.RestockRun(Workspace(spark, tables=tables.with_overrides(rack_layouts=big, rack_revisions=big.limit(0))))
     orders = run.orders.cache()
     assert orders.count() > 0
     settings = {r.division: r for r in tables.division_settings.collect()}
@@ -36,3 +36,8 @@ def test_orders_respect_bucket_store_and_hold_limits(spark, data_dir):
     # every order line has its reason in the log
     shipped = run.reasons.filter(F.col("shipped_group").isNotNull()).count()
     assert shipped == orders.count()
+
+
+def test_given_racks_leave_room_for_orders(spark, data_dir):
+    run = q.RestockRun(Workspace(spark, f"{data_dir}/sf0.01"))
+    assert run.orders.count() > 0 and run.room.filter("room > 0").count() > 0
