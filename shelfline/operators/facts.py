@@ -8,7 +8,7 @@ row per division) and the fiscal calendar (one row per day).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.functions import season_of_code
@@ -20,6 +20,9 @@ SALES_COLUMNS = ("division", "store", "date", "upc11", "store_year", "store_week
                  "vendor_year", "vendor_week", "code", "sales", "qty",
                  "transition_year", "transition_season")
 
+REFUSED_SCAN_COLUMNS = ("source_file", "line_no", "division_label", "division", "store", "day",
+                        "upc", "net_amount", "units", "loaded_at", "reason")
+
 DELIVERY_KEY = ("division", "store", "type", "date", "upc", "code", "num")
 DELIVERY_COLUMNS = DELIVERY_KEY + ("qty", "transition_year", "transition_season")
 
@@ -123,26 +126,32 @@ def scan_sales(lines: DataFrame, parsed_deliveries: DataFrame, catalog: DataFram
         "transition_year", "transition_season")
 
 
+def judged_scan_lines(lines: DataFrame, parsed_deliveries: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Scan lines with the reason they are refused for: a rule broken, or no item code; NULL if none."""
+    no_code = F.when(F.col("code").isNull(), F.lit("no_code"))
+    return attach_codes(lines, parsed_deliveries, catalog).withColumn("reason", F.coalesce("reason", no_code))
+
+
 def scan_quarantine(lines: DataFrame, parsed_deliveries: DataFrame, catalog: DataFrame) -> DataFrame:
     """Counted scan lines that are refused, with the reason."""
-    coded = attach_codes(lines, parsed_deliveries, catalog)
-    reason = F.coalesce(F.col("reason"), F.when(F.col("code").isNull(), F.lit("no_code")))
-    return (coded.withColumn("reason", reason).filter(F.col("reason").isNotNull())
-            .select("source_file", "line_no", "division_label", "division", "store", "day",
-                    "upc", "net_amount", "units", "loaded_at", "reason"))
+    return (judged_scan_lines(lines, parsed_deliveries, catalog).filter(F.col("reason").isNotNull())
+            .select(*REFUSED_SCAN_COLUMNS))
 
 
 # ------------------------------------------------------------- deliveries
 
+def _other_season() -> Column:
+    """Whether an invoice line carries the opposite season's code of its single-season division (``mode``)."""
+    season = season_of_code(F.col("code"))
+    return ((F.col("type") == "Invoice")
+            & (((F.col("mode") == "fw_season") & (season == "SS"))
+               | ((F.col("mode") == "ss_season") & (season == "FW"))))
+
+
 def season_violations(parsed: DataFrame, settings: DataFrame) -> DataFrame:
     """Invoice lines carrying the opposite season's code in single-season divisions."""
-    modes = F.broadcast(single_season_flag(settings))
-    season = season_of_code(F.col("code"))
-    bad = (((F.col("mode") == "fw_season") & (season == "SS"))
-           | ((F.col("mode") == "ss_season") & (season == "FW")))
-    return (parsed.filter(F.col("type") == "Invoice")
-            .join(modes, "division", "inner")
-            .filter(bad)
+    return (parsed.join(F.broadcast(single_season_flag(settings)), "division", "inner")
+            .filter(_other_season())
             .select("division", F.lit("season").alias("check"),
                     F.concat_ws(":", "source_file", F.col("line_no").cast("string")).alias("key"),
                     F.col("code").alias("detail")))
@@ -168,21 +177,21 @@ def check_duplicate_keys(parsed: DataFrame) -> DataFrame:
 
 
 def delivery_quarantine(parsed: DataFrame, settings: DataFrame) -> DataFrame:
-    """Parsed lines refused by the season or credit-sign checks, or of an unknown division.
+    """Parsed lines with the reason they are refused for; NULL if accepted.
 
-    A division whose transition setting is invalid has all its lines refused.
+    Refused are lines of an unknown division, all lines of a division whose
+    transition setting is invalid, and lines that fail the season or
+    credit-sign check.  Only settings (one row per division) are joined, so
+    the lines are read once and not shuffled.
     """
-    line_key = F.concat_ws(":", "source_file", F.col("line_no").cast("string"))
-    bad_lines = (season_violations(parsed, settings).select("key", "check")
-                 .unionByName(check_credit_sign(parsed).select("key", "check")))
-    bad_divisions = F.broadcast(check_transition(settings).select(
-        "division", F.col("check").alias("_dcheck")))
-    tagged = (parsed.withColumn("key", line_key)
-              .join(bad_lines.groupBy("key").agg(F.min("check").alias("_lcheck")), "key", "left")
-              .join(bad_divisions, "division", "left"))
-    reason = F.coalesce(F.when(F.col("division").isNull(), F.lit("unknown_division")),
-                        F.col("_dcheck"), F.col("_lcheck"))
-    return tagged.withColumn("reason", reason).drop("key", "_lcheck", "_dcheck")
+    modes = F.broadcast(single_season_flag(settings))
+    invalid = F.broadcast(check_transition(settings).select("division", F.col("check").alias("_invalid")))
+    reason = (F.when(F.col("division").isNull(), F.lit("unknown_division"))
+              .when(F.col("_invalid").isNotNull(), F.col("_invalid"))
+              .when((F.col("type") == "Credit Memo") & (F.col("qty") > 0), F.lit("credit_sign"))
+              .when(_other_season(), F.lit("season")))
+    return (parsed.join(modes, "division", "left").join(invalid, "division", "left")
+            .withColumn("reason", reason).select(*parsed.columns, "reason"))
 
 
 def deliveries(parsed: DataFrame, settings: DataFrame, on_duplicate: str = "sum") -> DataFrame:

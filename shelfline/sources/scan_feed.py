@@ -9,6 +9,8 @@ lower-cased) and its 11-digit UPC.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,6 +42,12 @@ def latest_versions(scan: DataFrame) -> DataFrame:
             .filter(F.col("_v") == 1).drop("_v"))
 
 
+def moved_versions(lines: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Versions that count no more because a later version of the line has another ``key``."""
+    best = F.first(F.struct(*key)).over(Window.partitionBy(*LINE_KEY).orderBy(*_version_order(lines.columns)))
+    return (lines.withColumn("_best", best).filter(~F.struct(*key).eqNullSafe(F.col("_best"))).drop("_best"))
+
+
 def normalise(lines: DataFrame, divisions: DataFrame) -> DataFrame:
     """Add ``division``, ``upc11`` and the two rule flags to scan lines.
 
