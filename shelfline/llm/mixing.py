@@ -9,6 +9,8 @@ gives the same mix.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -73,11 +75,13 @@ def draw(planned: DataFrame, shards: int = 64, seed: int = 17) -> DataFrame:
     """The mix: a row (shard, source_no, block, pass) for every block that an output shard takes.
 
     Each draw of a source falls to a shard by hash: what the shards get from a source is a
-    multinomial draw whose total is the source's target.
+    multinomial draw whose total is the source's target.  Both the number of tasks and what each
+    generates grow with the draws.
     """
+    tasks = math.isqrt((planned.agg(F.sum("draws")).first()[0] or 0) // RUN) + 1
     runs = planned.filter("draws > 0").select(
         "source_no", "blocks", "draws", F.explode(F.expr(f"sequence(0L, (draws - 1) div {RUN})")).alias("run"))
-    slots = runs.repartition("source_no", "run").select(
+    slots = runs.repartition(tasks, "source_no", "run").select(
         "source_no", "blocks",
         F.explode(F.expr(f"sequence(run * {RUN}, least(draws, (run + 1) * {RUN}) - 1)")).alias("slot"))
     salt = F.xxhash64(F.lit(seed), F.col("source_no"), F.expr("slot div blocks"))
