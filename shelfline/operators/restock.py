@@ -53,17 +53,17 @@ def substitutes(needing: DataFrame, pool: DataFrame, items: DataFrame) -> DataFr
     """Best-stocked pool group of the same type and style, not among the bucket's items.
 
     ``needing`` has the bucket key, season, item_group, type and style.
-    The pool per (division, display size, season) is bounded by the catalog.
+    Only the best code of each pool group is joined, so an item meets as many
+    rows as there are groups of its type and style, however many codes they have.
     """
-    cands = pool.select("division", "display_size", "season", "type", "style",
-                        F.col("item_group").alias("sub_group"), F.col("code").alias("_code"),
-                        F.col("cases").alias("_cases"))
-    joined = needing.join(cands, ["division", "display_size", "season", "type", "style"], "inner")
+    kind = ("division", "display_size", "season", "type", "style")
+    best = F.min(F.struct((-F.col("cases")).alias("less"), "code"))
+    groups = pool.groupBy(*kind, F.col("item_group").alias("sub_group")).agg(best.alias("_best"))
+    joined = needing.join(groups, list(kind), "inner")
     in_bucket = items.select(*BUCKET, F.col("item_group").alias("sub_group"))
-    joined = joined.join(in_bucket, list(BUCKET) + ["sub_group"], "left_anti")
-    w = Window.partitionBy(*BUCKET, "item_group").orderBy(F.col("_cases").desc(), "_code")
-    return (joined.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1)
-            .select(*BUCKET, "item_group", "sub_group"))
+    free = joined.join(in_bucket, list(BUCKET) + ["sub_group"], "left_anti")
+    return (free.groupBy(*BUCKET, "item_group")
+            .agg(F.min(F.struct("_best", "sub_group")).getField("sub_group").alias("sub_group")))
 
 
 def candidate_rows(buckets: DataFrame, items: DataFrame, eligibility: DataFrame,

@@ -9,6 +9,7 @@ documented columns.  They are the building blocks of the weekly jobs in
 from __future__ import annotations
 
 from datetime import date, timedelta
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -419,16 +420,30 @@ class RestockRun:
                                                      w.division_settings)
         self.items = restock.bucket_items(self.low, self.buckets)
         holds = w.roster.filter(F.col("on_hold")).select("division", "store")
-        rows = restock.candidate_rows(self.buckets, self.items, self.eligibility, self.pool,
-                                      self.initial, w.catalog, holds, w.division_settings)
-        # Orders, reasons, the pick matrix and the stock after restocking all
-        # read the one decision table, so it is staged once.
-        self.visited = w._stage("restock_decisions",
-                                restock.allocate(rows, self.room, w.division_settings))
-        self.orders = restock.restock_orders(self.visited, w.roster)
-        self.reasons = restock.restock_reasons(self.visited)
-        self.after = restock.on_hand_after_restock(self.low, self.orders)
-        self.picks = restock.pick_matrix(self.orders)
+        self.candidates = restock.candidate_rows(self.buckets, self.items, self.eligibility, self.pool,
+                                                 self.initial, w.catalog, holds, w.division_settings)
+
+    @cached_property
+    def visited(self) -> DataFrame:
+        """The decision table, staged on first use: orders, reasons, picks and the stock after restocking read it."""
+        return self.ws._stage("restock_decisions",
+                              restock.allocate(self.candidates, self.room, self.ws.division_settings))
+
+    @cached_property
+    def orders(self) -> DataFrame:
+        return restock.restock_orders(self.visited, self.ws.roster)
+
+    @cached_property
+    def reasons(self) -> DataFrame:
+        return restock.restock_reasons(self.visited)
+
+    @cached_property
+    def after(self) -> DataFrame:
+        return restock.on_hand_after_restock(self.low, self.orders)
+
+    @cached_property
+    def picks(self) -> DataFrame:
+        return restock.pick_matrix(self.orders)
 
 
 def substitute_item(spark: SparkSession, root: str) -> DataFrame:
