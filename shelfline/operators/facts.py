@@ -243,6 +243,17 @@ def accepted_snapshots(files: DataFrame, loaded_weeks: DataFrame | None = None)
     return out
 
 
+def held_snapshots(accepted: DataFrame) -> DataFrame:
+    """Accepted files that must wait: a week before theirs, in the same division and year, has no file yet.
+
+    ``missing_week`` is the first such week.
+    """
+    gap = F.when(F.col("prev_week") + 1 < F.col("end_week"), F.col("prev_week") + 1)
+    so_far = Window.partitionBy("division", "end_year").orderBy("end_week")
+    return (accepted.withColumn("missing_week", F.min(gap).over(so_far)).filter("missing_week is not null")
+            .select("source_file", "division", "end_year", "end_week", "missing_week"))
+
+
 def snapshot_weekly_lines(lines: DataFrame, accepted: DataFrame) -> DataFrame:
     """Per accepted file and (store, upc): change against the previous snapshot.
 

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.operators import (
-    approval, checks, facts, history, increments, merge, offsets, restock, routing, sales, space, stock,
+    approval, checks, facts, forecast, history, increments, merge, offsets, restock, routing, sales, sell_through as departures,
+    space, stock,
 )
 from shelfline.plans import reports, stored
 from shelfline.plans.workspace import DEFAULT_AS_OF, Workspace
@@ -647,6 +648,16 @@ def load_sales_history(spark: SparkSession, root: str, store: str | None = None)
     return jobs.load_history(spark, _ws(spark, root).t.sales_history, store or f"{new_stage_root(spark)}/warehouse")
 
 
+def sell_through(spark: SparkSession, root: str) -> DataFrame:
+    """How long each delivery stayed in its store, first in, first out."""
+    return departures.sell_through(_ws(spark, root).enriched)
+
+
+def forecast_units(spark: SparkSession, root: str, cutoff: str = "2024-12-01") -> DataFrame:
+    """Units per division, item group and week for the four weeks from ``cutoff`` on."""
+    return forecast.forecast_units(_ws(spark, root).enriched, cutoff)
+
+
 # ------------------------------------------------------------------ report runs
 
 def internal_report_run(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -710,6 +721,18 @@ def weekly_load_run(spark: SparkSession, root: str, store: str | None = None,
     return jobs.load_week(spark, root, store or f"{new_stage_root(spark)}/warehouse", as_of)
 
 
+def repair_upcs(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Load scan lines with a broken UPC after all where the catalog tells the right one; every broken UPC."""
+    from shelfline.plans import jobs
+    return jobs.load_repaired(spark, root, store or f"{new_stage_root(spark)}/warehouse")
+
+
+def weekly_cycle(spark: SparkSession, root: str, store: str | None = None, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Load the week, write off ghost stock, order cases and write all reports from the stored tables; rows per report part."""
+    from shelfline.plans import cycle
+    return cycle.run_week(spark, root, store or f"{new_stage_root(spark)}/warehouse", as_of)
+
+
 def load_banner_sales(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Load the exports that two divisions share into the stored sales; their fact rows."""
     from shelfline.plans import jobs

@@ -24,6 +24,7 @@ from shelfline.sources import ledger, settings as settings_src, sheets, snapshot
 from shelfline.sources.tables import Tables
 
 DEFAULT_AS_OF = "2024-12-29"
+FACTS = ("sales_fact", "deliveries")
 
 
 class Workspace:
@@ -32,7 +33,8 @@ class Workspace:
     def __init__(self, spark: SparkSession, root: str | None = None, *,
                  tables: Tables | None = None, as_of: str = DEFAULT_AS_OF,
                  adjustments: DataFrame | None = None, before: str | None = None,
-                 staging: bool = True, parent: "Workspace | None" = None, tag: str = ""):
+                 staging: bool = True, parent: "Workspace | None" = None, tag: str = "",
+                 derived: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.t = tables if tables is not None else Tables(spark, root)
         self.as_of = as_of
@@ -42,6 +44,9 @@ class Workspace:
         self.parent = parent
         self.tag = tag
         self._root_box = parent._root_box if parent is not None else [None]
+        # Derived tables that are there already, such as stored ones; a workspace made from this one cuts the facts itself.
+        self.derived = dict(derived or (parent.derived if parent is not None else {}))
+        self.__dict__.update({name: rows for name, rows in self.derived.items() if parent is None or name not in FACTS})
 
     def _stage(self, name: str, df: DataFrame) -> DataFrame:
         """Stage ``df`` under this run's folder (or return it as is when staging is off)."""
