@@ -1,9 +1,9 @@
 """A training mix that draws token blocks from sources by weight.
 
 Each source's documents form one stream of words, packed into blocks of fixed length.
-Every source gets a target; its blocks are drawn for the output shards through a
-pseudorandom permutation of the block numbers, so that a second pass over a source begins
-only once its first is complete.  Nothing depends on the clock or on task order: a rerun
+Every source gets a target.  A multinomial draw by these targets says how many blocks each
+output shard takes of each source; the blocks come through a pseudorandom permutation of
+their numbers, so that a second pass over a source begins only once its first is complete.  Nothing depends on the clock or on task order: a rerun
 gives the same mix.
 """
 
@@ -71,30 +71,65 @@ def permuted(index: Column, count: Column, salt: Column) -> Column:
     return place
 
 
+def drawn_counts(planned: DataFrame, shards: int = 64, seed: int = 17) -> DataFrame:
+    """How many blocks each shard takes of each source: (source_no, shard, taken), a multinomial draw per shard.
+
+    Each of a shard's places draws its source, with the sources' targets as chances.  Chance alone would miss the
+    targets of small sources, so what a source has drawn too often is cut in all shards alike, and what it lacks is
+    drawn again for shards by hash.
+    """
+    total = planned.agg(F.sum("draws")).first()[0] or 0
+    # Sources lie one after another on a line as long as all draws; cells of it lead a draw to the few sources there.
+    width = total // 1024 + 1
+    lying = (planned.filter("draws > 0").withColumn("end", F.sum("draws").over(Window.orderBy("source_no")))
+             .select("source_no", "end", (F.col("end") - F.col("draws")).alias("begin")))
+    cells = lying.withColumn("cell", F.explode(F.expr(f"sequence(begin div {width}, (end - 1) div {width})")))
+    places = planned.sparkSession.range(0, total, 1, math.isqrt(total // RUN) + 1).select(
+        (F.col("id") % shards).cast("int").alias("shard"),
+        F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(max(total, 1))).alias("at"))
+    drawn = stage(places.withColumn("cell", F.expr(f"at div {width}")).join(F.broadcast(cells), "cell")
+                  .filter("at >= begin and at < end").groupBy("source_no", "shard").agg(F.count("*").alias("n")),
+                  f"{new_stage_root(planned.sparkSession)}/drawn")
+
+    source = Window.partitionBy("source_no")
+    wanted = F.broadcast(planned.select("source_no", "draws"))
+    summed = (drawn.join(wanted, "source_no").withColumn("all", F.sum("n").over(source))
+              .withColumn("upto", F.sum("n").over(source.orderBy("shard"))))
+    kept = summed.select("source_no", "shard", F.expr(
+        "if(all > draws, upto * draws div all - (upto - n) * draws div all, n)").alias("taken"))
+    lacking = (planned.join(drawn.groupBy("source_no").agg(F.sum("n").alias("all")), "source_no", "left")
+               .withColumn("lack", F.col("draws") - F.coalesce("all", F.lit(0))).filter("lack > 0")
+               .select("source_no", F.explode(F.expr("sequence(1L, lack)")).alias("again")))
+    redrawn = lacking.select("source_no", F.pmod(F.xxhash64(F.lit(seed), "source_no", "again"), F.lit(shards)).cast("int")
+                             .alias("shard"), F.lit(1).cast("long").alias("taken"))
+    return kept.unionByName(redrawn).groupBy("source_no", "shard").agg(F.sum("taken").alias("taken")).filter("taken > 0")
+
+
 def draw(planned: DataFrame, shards: int = 64, seed: int = 17) -> DataFrame:
     """The mix: a row (shard, source_no, block, pass) for every block that an output shard takes.
 
-    Each draw of a source falls to a shard by hash: what the shards get from a source is a
-    multinomial draw whose total is the source's target.  Both the number of tasks and what each
-    generates grow with the draws.
+    A multinomial draw says how many blocks each shard takes of each source.  The shards take them one after another
+    from the source's permuted blocks, so that later shards begin its second pass.  Both the number of tasks and what
+    each generates grow with the draws.
     """
     tasks = math.isqrt((planned.agg(F.sum("draws")).first()[0] or 0) // RUN) + 1
-    runs = planned.filter("draws > 0").select(
-        "source_no", "blocks", "draws", F.explode(F.expr(f"sequence(0L, (draws - 1) div {RUN})")).alias("run"))
-    slots = runs.repartition(tasks, "source_no", "run").select(
-        "source_no", "blocks",
-        F.explode(F.expr(f"sequence(run * {RUN}, least(draws, (run + 1) * {RUN}) - 1)")).alias("slot"))
+    before = Window.partitionBy("source_no").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    runs = (drawn_counts(planned, shards, seed).withColumn("first", F.coalesce(F.sum("taken").over(before), F.lit(0)))
+            .join(F.broadcast(planned.select("source_no", "blocks")), "source_no")
+            .withColumn("run", F.explode(F.expr(f"sequence(0L, (taken - 1) div {RUN})"))))
+    slots = runs.repartition(tasks, "source_no", "shard", "run").select(
+        "source_no", "blocks", "shard",
+        F.explode(F.expr(f"sequence(first + run * {RUN}, first + least(taken, (run + 1) * {RUN}) - 1)")).alias("slot"))
     salt = F.xxhash64(F.lit(seed), F.col("source_no"), F.expr("slot div blocks"))
-    return slots.select(
-        F.pmod(F.xxhash64(F.lit(seed), "source_no", "slot"), F.lit(shards)).cast("int").alias("shard"), "source_no",
-        permuted(F.expr("slot % blocks"), F.col("blocks"), salt).alias("block"),
-        F.expr("slot div blocks").cast("int").alias("pass"))
+    return slots.select("shard", "source_no", permuted(F.expr("slot % blocks"), F.col("blocks"), salt).alias("block"),
+                        F.expr("slot div blocks").cast("int").alias("pass"))
 
 
 def mix(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: float = 1.5, most: float = 2.0,
         shards: int = 64, seed: int = 17) -> DataFrame:
-    """What the mix takes of each document: doc_id, size, source_size, target and taken, in words.
+    """What the mix takes of each document: doc_id, size, source_size, target and taken, in words, and its shards.
 
+    ``shards`` is the number of output shards that hold words of the document.
     A null or empty text has no words and nothing is taken of it; a null source is a source,
     the last one.  Repeated rows count as documents of their own.  Sources are expected
     to be few enough to sort in one task (one row each); documents and blocks are not.
@@ -113,11 +148,11 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: float = 1.
         F.explode(F.expr(f"sequence(start div {BLOCK_WORDS}, (start + size - 1) div {BLOCK_WORDS})")).alias("block"))
     words = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * BLOCK_WORDS) - F.greatest(
         "start", F.col("block") * BLOCK_WORDS)
-    times = draw(planned, shards, seed).groupBy("source_no", "block").agg(F.count("*").alias("times"))
-    taken = (pieces.join(times, ["source_no", "block"]).groupBy("source_no", "start", "size")
-             .agg(F.sum(words * F.col("times")).alias("taken")))
+    taken = (pieces.join(draw(planned, shards, seed), ["source_no", "block"]).groupBy("source_no", "start", "size")
+             .agg(F.sum(words).alias("taken"), F.size(F.collect_set("shard")).alias("shards")))
     return (placed.join(taken, ["source_no", "start", "size"], "left")
-            .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")))
+            .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"),
+                    F.coalesce("shards", F.lit(0)).alias("shards")))
 
 
 def repeat_by_mix(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: float = 1.5, most: float = 2.0,

@@ -103,6 +103,26 @@ def test_mix_meets_targets_and_repeats(docs, texts):
     assert sorted(rows) == sorted(mixing.mix(docs).collect())
 
 
+def test_each_shard_draws_its_blocks_from_the_sources(spark):
+    sizes = {"a": 900_000, "b": 300_000, "c": 2_000, None: 40_000}
+    planned = mixing.targets(spark.createDataFrame(list(sizes.items()), "source string, source_size long")).cache()
+    wanted = {r.source_no: r.draws for r in planned.collect()}
+    counts = {(r.source_no, r.shard): r["count"] for r in mixing.draw(planned, 8).groupBy("source_no", "shard").count().collect()}
+    assert {s: sum(n for (of, _), n in counts.items() if of == s) for s in wanted} == wanted
+    for shard in range(8):
+        size = sum(n for (_, at), n in counts.items() if at == shard)
+        assert abs(size - sum(wanted.values()) / 8) < 0.1 * size
+        for source, draws in wanted.items():  # five standard deviations
+            assert abs(counts.get((source, shard), 0) - draws / 8) <= 5 * (draws / 8) ** 0.5 + 1
+    assert len({counts[0, shard] for shard in range(8)}) > 2
+
+
+def test_mix_tells_in_how_many_shards_a_document_is(spark):
+    docs = spark.createDataFrame([(1, "word " * 60_000, "en", "a", 0), (2, "word", "en", "a", 0), (3, None, "en", "a", 0)], DOCS)
+    found = {r.doc_id: r for r in mixing.mix(docs, shards=4).collect()}
+    assert found[1].shards == 4 and found[2].shards <= found[2].taken <= 2 and found[3].shards == 0
+
+
 def test_block_permutation_hits_every_block_once(spark):
     for count in (1, 2, 3, 64, 1000, 4097):
         places = spark.range(count).select(mixing.permuted(mixing.F.col("id"), mixing.F.lit(count), mixing.F.lit(9)))
