@@ -26,8 +26,6 @@ RULES = (
     ("net", "/fr/", "block"),
 )
 FEATURES = ("length", "depth", "digit_share", "entropy", "parameters", "host_labels", "suffix_blocked")
-# The trees are fitted on at most so many labelled URLs, those whose hashes come first.
-TRAINING_URLS = 20_000
 # Sites are dealt to so many folds; a URL's suffix statistic comes from the other folds.
 FOLDS = 5
 # One labelled URL in so many is kept from training to set the score from which URLs are blocked.
@@ -76,17 +74,16 @@ def lexical(df: DataFrame) -> DataFrame:
             .withColumn("suffix", F.substring_index("host", ".", -1)))
 
 
-def fit(labelled: DataFrame, most: int = TRAINING_URLS, seed: int = 11) -> GBTClassificationModel | None:
+def fit(labelled: DataFrame, seed: int = 11) -> GBTClassificationModel | None:
     """Boosted trees for P(blocked), or None if there are no URLs of both kinds to learn from.
 
-    The sample is written once, since every boosting step reads it again.
+    All URLs given are learned from.  Their features are written once, since every boosting step reads them again.
     """
-    sample = stage(labelled.orderBy(F.xxhash64("url"), "url").limit(most).select("features", "blocked"),
-                   f"{new_stage_root(labelled.sparkSession)}/sample")
-    if sample.select("blocked").distinct().count() < 2:
+    known = stage(labelled.select("features", "blocked"), f"{new_stage_root(labelled.sparkSession)}/labelled")
+    if known.select("blocked").distinct().count() < 2:
         return None
     trees = GBTClassifier(labelCol="blocked", maxIter=10, maxDepth=4, maxBins=32, seed=seed)
-    return trees.fit(sample)
+    return trees.fit(known)
 
 
 def add_suffix_blocked(seen: DataFrame) -> DataFrame:
@@ -112,13 +109,13 @@ def held_out() -> Column:
     return F.pmod(F.xxhash64(F.lit("held out"), "url"), F.lit(HELD_OUT)) == 0
 
 
-def threshold(model: GBTClassificationModel, held: DataFrame, most: int = TRAINING_URLS) -> float:
-    """The score that at most WRONGLY_BLOCKED of the allowed URLs in ``held`` exceed, 0.5 at least.
+def threshold(model: GBTClassificationModel, held: DataFrame) -> float:
+    """The score that at most WRONGLY_BLOCKED of all allowed URLs in ``held`` exceed, 0.5 at least.
 
-    Without allowed URLs to tell it from, nothing is to be blocked: 1.
+    Without allowed URLs to tell it from, nothing is to be blocked: 1.  The percentile is exact and counts
+    equal scores together; few differ, since a score is a sum over the leaves of a few small trees.
     """
-    allowed = held.filter("blocked = 0").orderBy(F.xxhash64("url"), "url").limit(most)
-    scores = model.transform(allowed).select(vector_to_array("probability")[1].alias("score"))
+    scores = model.transform(held.filter("blocked = 0")).select(vector_to_array("probability")[1].alias("score"))
     found = scores.agg(F.expr(f"percentile_disc({1 - WRONGLY_BLOCKED}) within group (order by score)")).first()[0]
     return 1.0 if found is None else max(0.5, found)
 

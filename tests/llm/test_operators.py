@@ -8,6 +8,8 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Window
 
 from shelfline.llm import (
     chat, components, credentials, decontamination, mixing, near_duplicates, nearest, sharding, token_counts, toxicity, urls,
@@ -203,6 +205,18 @@ def test_learned_url_verdicts_on_urls_not_seen(spark):
     assert tested.filter("prediction = blocked").count() >= 95 and rules
 
 
+def test_url_threshold_counts_every_allowed_url_kept_from_training(spark):
+    # The score stands in for a model's: one URL in 25 scores 0.9, but none of those whose hashes come first.
+    class Scores:
+        def transform(self, df):
+            return df.withColumn("probability", array_to_vector(urls.F.expr("array(1 - p, p)")))
+
+    order = Window.orderBy(urls.F.xxhash64("url"))
+    held = (spark.range(25_000).selectExpr("concat('http://a.org/', id) as url", "0.0D as blocked")
+            .withColumn("p", urls.F.when(urls.F.row_number().over(order) > 24_000, 0.9).otherwise(0.1)))
+    assert urls.threshold(Scores(), held) == 0.9
+
+
 def test_clean_urls_are_not_blocked_for_their_suffix(spark):
     # Invented addresses: rules block all listed URLs of .net, and most listed ones of .com at random.
     rng = random.Random(6)
