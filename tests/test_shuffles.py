@@ -2,9 +2,26 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
+from shelfline.operators import facts
 from shelfline.sources import scan_feed
+from shelfline.streaming import ingest
+
+LINES = "source_file string, line_no long, division string, store long, day date, upc11 string, net_amount decimal(14,2), units long, store_year int, store_week int, reason string"
+
+
+@pytest.fixture
+def static_plans(spark):
+    """Joins as for tables too large to broadcast, planned before anything runs."""
+    changed = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in changed}
+    for name, value in changed.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
 
 
 def plan(df) -> str:
@@ -17,3 +34,22 @@ def test_versions_of_lines_are_ranked_after_the_shuffle_only(spark):
     latest = scan_feed.latest_versions(feed)
     assert "WindowGroupLimit" not in plan(latest)
     assert sorted((r.line_no, r.units) for r in latest.collect()) == [(1, 3), (2, 5)]
+
+
+def test_sales_lines_are_shuffled_once(spark, static_plans):
+    lines = spark.createDataFrame([], LINES)
+    parsed = spark.createDataFrame([], "division string, store long, code string, upc string, date date")
+    settings = spark.createDataFrame([], "division string, transition_year int, transition_season string")
+    days = spark.createDataFrame([], "date date, vendor_year int, vendor_week int")
+    catalog = spark.createDataFrame([], "upc11 string, code string")
+    # One shuffle of the lines, one of the deliveries and one of the catalog.
+    assert plan(facts.scan_sales(lines, parsed, catalog, settings, days)).count("Exchange hashpartitioning") == 3
+
+
+def test_log_of_a_single_batch_is_the_table(spark, tmp_path):
+    rows = spark.createDataFrame([("d", 1, 2)], "division string, store long, qty int")
+    rows.write.parquet(str(tmp_path / "log" / "batch_id=0"))
+    table = ingest.current_table(spark, str(tmp_path), "log", ("division", "store"))
+    assert "Exchange" not in plan(table) and [tuple(r) for r in table.collect()] == [("d", 1, 2)]
+    rows.withColumn("qty", F.lit(3)).write.parquet(str(tmp_path / "log" / "batch_id=1"))
+    assert [tuple(r) for r in ingest.current_table(spark, str(tmp_path), "log", ("division", "store")).collect()] == [("d", 1, 3)]
