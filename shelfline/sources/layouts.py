@@ -74,8 +74,9 @@ def cumulative_ranged(df: DataFrame) -> DataFrame:
     without a store drop.  ``origin`` and ``end`` are the two dates of the
     label.
     """
-    return (df.filter(F.col("store").isNotNull())
-            .groupBy("source_file", "store", F.trim("upc").alias("upc"))
+    return (df.filter(F.col("store").isNotNull()).withColumn("upc", F.trim("upc"))
+            .repartition("store", "upc")  # serves the comparison of a pair's files too
+            .groupBy("source_file", "store", "upc")
             .agg(F.first("range_label").alias("_label"),
                  F.sum("sales_ytd").cast("decimal(18,2)").alias("sales_ytd"),
                  F.sum("units_ytd").cast("bigint").alias("units_ytd"))

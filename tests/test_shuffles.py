@@ -46,6 +46,16 @@ def test_sales_lines_are_shuffled_once(spark, static_plans):
     assert plan(facts.scan_sales(lines, parsed, catalog, settings, days)).count("Exchange hashpartitioning") == 3
 
 
+def test_snapshots_are_compared_without_a_join_of_their_lines(spark, static_plans):
+    lines = spark.createDataFrame([("w1", 1, "u", 5, 1), ("w2", 1, "u", 9, 2), ("w1", 1, "v", 4, 1), ("w3", 1, "v", 6, 3), ("w3", 1, "u", 9, 2)],
+                                  "source_file string, store long, upc string, sales_ytd int, units_ytd int")
+    files = spark.createDataFrame([("w2", "d", 2024, 2, "w1", 1), ("w3", "d", 2024, 3, "w2", 2)],
+                                  "source_file string, division string, end_year int, end_week int, prev_file string, prev_week int")
+    weekly = facts.snapshot_weekly_lines(lines, files)
+    assert sorted((r.source_file, r.upc, int(r.sales), r.qty) for r in weekly.collect()) == [("w2", "u", 4, 1), ("w3", "v", 6, 3)]
+    assert "Window" in plan(weekly) and plan(weekly).count("SortMergeJoin") == 1  # of the file list with itself
+
+
 def test_log_of_a_single_batch_is_the_table(spark, tmp_path):
     rows = spark.createDataFrame([("d", 1, 2)], "division string, store long, qty int")
     rows.write.parquet(str(tmp_path / "log" / "batch_id=0"))
