@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.session import new_stage_root, stage
+from shelfline.session import bound_batches, new_stage_root, stage
 
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")  # in lower-cased UTF-8
 WINDOW_WORDS = 10
@@ -229,6 +229,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, near_words: int = N
 
     Near ones go too: a test item with a word changed gives its answer away as well.
     """
+    bound_batches(docs.sparkSession)
     windows = stage(test_windows(benchmark), f"{new_stage_root(docs.sparkSession)}/windows")
     for known in passes(windows, near_words):
         docs = docs.filter(~finder(known)("text"))

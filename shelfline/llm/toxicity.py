@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.session import new_stage_root, stage
+from shelfline.session import bound_batches, new_stage_root, stage
 
 # Words that steer the grammar, in English, German, French and Spanish.
 ADDRESSED = "you your yours yourself u du dich dir dein ihr euch tu toi te vous votre tú ti usted ustedes vosotros".split()
@@ -160,6 +160,7 @@ def held_out(doc_id: Column) -> Column:
 
 def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCS) -> Grammar:
     """Learn insults and weights from at most ``most`` labelled documents that aren't held out."""
+    bound_batches(docs.sparkSession)
     usable = labels.filter(~held_out(F.col("doc_id")) & F.col("toxic").isNotNull())
     sample = usable.select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     taught = stage(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").distinct()  # at most ``most`` ids
@@ -175,7 +176,8 @@ def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCS) -> Gram
                     stems = set().union(*map(stems_of, words))
                     for stem in stems if known is None else stems & known:
                         held[stem].append(doc)
-                yield pd.DataFrame({"stem": [*held], "docs": [*held.values()]})
+                if held:
+                    yield pd.DataFrame({"stem": [*held], "docs": [*held.values()]})
 
         return hold
 
