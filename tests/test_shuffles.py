@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfline.operators import facts
+from shelfline.plans.workspace import Workspace
 from shelfline.sources import scan_feed
+from shelfline.sources.tables import Tables
 from shelfline.streaming import ingest
 
 LINES = "source_file string, line_no long, division string, store long, day date, upc11 string, net_amount decimal(14,2), units long, store_year int, store_week int, reason string"
@@ -63,3 +65,13 @@ def test_log_of_a_single_batch_is_the_table(spark, tmp_path):
     assert "Exchange" not in plan(table) and [tuple(r) for r in table.collect()] == [("d", 1, 2)]
     rows.withColumn("qty", F.lit(3)).write.parquet(str(tmp_path / "log" / "batch_id=1"))
     assert [tuple(r) for r in ingest.current_table(spark, str(tmp_path), "log", ("division", "store")).collect()] == [("d", 1, 3)]
+
+
+def test_the_ledger_is_parsed_once_for_all_facts(spark):
+    lines = spark.createDataFrame([("f", 1, "Invoice", "1/2/2024", "7", "401234-012430 / #1 TOP", "Coast:CO15", "A1-AY (TOP)", 3),
+                                   ("f", 2, "Invoice", "1/2/2024", "7", "401234-01243 / #1 TOP", "Coast:CO15", "A1-AY (TOP)", 3)],
+                                  "source_file string, line_no long, txn_type string, txn_date string, num string, memo string, name string, item string, qty int")
+    settings = spark.createDataFrame([("coastal", "Coast")], "division string, ledger_alias string")
+    parsed = Workspace(spark, tables=Tables(spark, "", {"ledger_lines": lines, "division_settings": settings})).parsed_ledger
+    assert "regexp" not in plan(parsed)
+    assert [(r.division, r.store, r.upc, r.code, r.qty) for r in parsed.collect()] == [("coastal", 15, "401234012430", "A1-AY", 3)]
