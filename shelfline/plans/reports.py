@@ -34,8 +34,7 @@ def internal_parts(run) -> dict[str, DataFrame]:
         "bucket_space": run.space,
         "store_space": run.room,
         "high_returns": stock.high_returns(run.stock, w.division_settings),
-        "store_rank": sales.store_rank(w.sales_fact, sales.reporting_context(
-            w.sales_fact, w.division_settings)),
+        "store_rank": sales.store_rank(w.sales_fact, w.reporting_context),
         "approved_items": approval.approved_items(w.prices, w.warehouse_stock, w.catalog).select(
             "division", "code", "display_size", "item_group", "store_price", "on_hand",
             "case_size", "cases"),
@@ -45,8 +44,8 @@ def internal_parts(run) -> dict[str, DataFrame]:
 
 def external_parts(ws: Workspace, no_scan: DataFrame, orders: DataFrame) -> dict[str, DataFrame]:
     """The report for retail partners: order lines, store sales, leaders, summaries, no-scan lists, stock."""
-    ctx = sales.reporting_context(ws.sales_fact, ws.division_settings)
-    comparison = sales.store_comparison(ws.sales_fact, ws.catalog, ctx, "sales")
+    ctx = ws.reporting_context
+    comparison = ws._stage("store_comparison", sales.store_comparison(ws.sales_fact, ws.catalog, ctx, "sales"))
     return {
         "restock_orders": orders,
         "store_sales_comparison": comparison,
@@ -64,7 +63,7 @@ def external_parts(ws: Workspace, no_scan: DataFrame, orders: DataFrame) -> dict
 
 def chain_parts(ws: Workspace) -> dict[str, DataFrame]:
     """The chain report: overview and period sales of each chain and of its divisions."""
-    ctx = sales.reporting_context(ws.sales_fact, ws.division_settings)
+    ctx = ws.reporting_context
     return {
         "chain_overview": sales.chain_overview(ws.sales_fact, ctx, ws.division_settings),
         "period_sales_chain": sales.period_sales(ws.sales_fact, ctx, ws.fiscal_days,

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from shelfline.operators import facts
+from shelfline.operators import facts, sales
 from shelfline.plans.workspace import Workspace
 from shelfline.sources import scan_feed
 from shelfline.sources.tables import Tables
@@ -75,3 +77,13 @@ def test_the_ledger_is_parsed_once_for_all_facts(spark):
     parsed = Workspace(spark, tables=Tables(spark, "", {"ledger_lines": lines, "division_settings": settings})).parsed_ledger
     assert "regexp" not in plan(parsed)
     assert [(r.division, r.store, r.upc, r.code, r.qty) for r in parsed.collect()] == [("coastal", 15, "401234012430", "A1-AY", 3)]
+
+
+def test_reporting_weeks_are_found_in_one_pass_without_sorting_sales(spark, static_plans):
+    rows = spark.createDataFrame([("d", 2023, 52, 2023, "2023-12-30"), ("d", 2024, 1, 2024, "2024-01-06"), ("d", 2024, 3, 2024, "2024-01-20"),
+                                  ("d", 2024, 3, 2024, "2024-01-19"), ("e", 2023, 9, 2024, "2024-01-05")],
+                                 "division string, store_year int, store_week int, vendor_year int, date string").withColumn("date", F.to_date("date"))
+    context = sales.reporting_context(rows, spark.createDataFrame([("d", 1), ("e", None)], "division string, week_lag int"))
+    assert sorted(map(tuple, context.collect())) == [("d", 2024, 2, 2), ("e", 2024, None, 0)]
+    by_week = r"HashAggregate\(keys=\[division#\d+, store_year#\d+, store_week#\d+\], functions=\[partial_max\(vendor_year"
+    assert re.search(by_week, plan(context))
