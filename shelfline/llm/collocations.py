@@ -20,13 +20,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfline.session import new_stage_root, stage
+from shelfline.session import bound_batches, new_stage_root, stage
 
 MOST_WORDS = 4
 LEAST_COUNT = 30
 # Bits of each map (16 MB).  With more words and pairs it lets more suffixes through; the counts stay the same.
 MAP_BITS = 1 << 27
-BYTES_AT_ONCE = 16 << 20
+# Text whose suffixes a worker holds at once; they take many times its memory.
+BYTES_AT_ONCE = 4 << 20
 SUFFIXES_IN_TASK = 250_000
 
 BREAK = b"\xff"  # between pieces; no byte of UTF-8
@@ -188,6 +189,7 @@ def collocations(docs: DataFrame, most: int = 2000, least: int = LEAST_COUNT) ->
     longer one (80% or more) is left out.  A null language is ``und``; null and empty texts have no words;
     repeated rows count each.
     """
+    bound_batches(docs.sparkSession)
     root = new_stage_root(docs.sparkSession)
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text"))
     words = stage(texts.mapInPandas(_count_words, "lang string, phrase binary, f long")
