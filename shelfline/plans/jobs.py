@@ -173,7 +173,8 @@ class Load:
                 rows = rows.filter("action <> 'keep'")
             emptied = touched.filter("insert + update + unchanged + keep = 0").select(*MONTHLY, F.lit(True).alias("emptied"))
             number = latest_version(self.spark, self.store, table)
-            (rows.select(*columns, "emptied").unionByName(emptied, allowMissingColumns=True).write.mode("errorifexists")
+            # Rows of a month go to one task, or to several if they are many: else every task would write a file for every month.
+            (rows.select(*columns, "emptied").unionByName(emptied, allowMissingColumns=True).hint("rebalance", *MONTHLY).write.mode("errorifexists")
              .partitionBy(*MONTHLY).parquet(f"{self.store}/{table}/v={0 if number is None else number + 1}"))
         stored = read_table(self.spark, self.store, table)
         return (batch if stored is None else stored).select(*columns[:-1])

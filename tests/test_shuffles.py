@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfline.operators import facts, sales
+from shelfline.plans.jobs import Load
 from shelfline.plans.workspace import Workspace
 from shelfline.sources import scan_feed
 from shelfline.sources.tables import Tables
@@ -40,6 +41,25 @@ def test_versions_of_lines_are_ranked_after_the_shuffle_only(spark):
     assert sorted((r.line_no, r.units) for r in latest.collect()) == [(1, 3), (2, 5)]
 
 
+def test_refused_lines_are_found_in_one_pass(spark, static_plans):
+    lines = spark.createDataFrame([(1, "u", None), (2, "v", None), (3, "w", None), (4, "u", "division")], "line_no long, upc11 string, reason string")
+    lines = lines.selectExpr("'f' source_file", "line_no", "'D' division_label", "'d' division", "1L store", "date'2024-01-02' day", "upc11 upc",
+                             "upc11", "1 net_amount", "1L units", "'x' loaded_at", "reason")
+    parsed = spark.createDataFrame([("d", 1, "B", "v", "2024-01-02")], "division string, store long, code string, upc string, date string")
+    refused = facts.scan_quarantine(scan_feed.latest_versions(lines), parsed, spark.createDataFrame([("u", "C")], "upc11 string, code string"))
+    assert len(re.findall(r"[-+] Window ", plan(refused))) == 1
+    assert sorted((r.line_no, r.reason) for r in refused.collect()) == [(3, "no_code"), (4, "division")]
+
+
+def test_a_stored_month_is_not_scattered_over_files(spark, tmp_path):
+    rows = spark.range(0, 400, 1, 8).selectExpr(
+        "concat('d', id % 2) division", "id store", "date_add(date'2024-01-01', cast(id % 60 as int)) date", "'u' upc11", "1L qty")
+    stored = Load(spark, str(tmp_path)).merge("sales", rows)
+    assert sorted(stored.collect()) == sorted(rows.collect())
+    months = {file.parent for file in tmp_path.rglob("*.parquet")}
+    assert len(months) == 4 == len([*tmp_path.rglob("*.parquet")])
+
+
 def test_sales_lines_are_shuffled_once(spark, static_plans):
     lines = spark.createDataFrame([], LINES)
     parsed = spark.createDataFrame([], "division string, store long, code string, upc string, date date")
