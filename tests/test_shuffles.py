@@ -41,6 +41,15 @@ def test_versions_of_lines_are_ranked_after_the_shuffle_only(spark):
     assert sorted((r.line_no, r.units) for r in latest.collect()) == [(1, 3), (2, 5)]
 
 
+def test_codes_are_attached_without_sorting_the_sales(spark, static_plans):
+    rows = spark.createDataFrame([("d", 1, "40123401243"), ("d", 2, "40123401243"), ("d", 2, "9")], "division string, store long, upc11 string")
+    parsed = spark.createDataFrame([("d", 1, "B", "401234012430", "2024-01-02"), ("d", 1, "A", "401234012431", "2024-01-01")],
+                                   "division string, store long, code string, upc string, date string")
+    coded = facts.attach_codes(rows, parsed, spark.createDataFrame([("40123401243", "C")], "upc11 string, code string"))
+    assert "SortMergeJoin" not in plan(coded)
+    assert sorted((r.store, r.code, r.code_source) for r in coded.filter("code is not null").collect()) == [(1, "B", "delivery"), (2, "C", "catalog")]
+
+
 def test_refused_lines_are_found_in_one_pass(spark, static_plans):
     lines = spark.createDataFrame([(1, "u", None), (2, "v", None), (3, "w", None), (4, "u", "division")], "line_no long, upc11 string, reason string")
     lines = lines.selectExpr("'f' source_file", "line_no", "'D' division_label", "'d' division", "1L store", "date'2024-01-02' day", "upc11 upc",
