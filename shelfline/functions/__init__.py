@@ -5,11 +5,11 @@ from shelfline.functions.numeric import (
 )
 from shelfline.functions.text import (
     CORE_EXCLUDED, HOLD_NOTES, SALES_EXCLUDED, STOCK_EXCLUDED,
-    code_of_item, division_key, first_digits, is_eleven_digits, season_of_code,
+    code_of_item, division_key, first_digits, is_eleven_digits, label_letters, season_of_code,
 )
 
 __all__ = [
     "CORE_EXCLUDED", "HOLD_NOTES", "SALES_EXCLUDED", "STOCK_EXCLUDED",
     "change_ratio", "code_of_item", "dec", "division_key", "first_digits",
-    "half_even", "half_up", "is_eleven_digits", "safe_ratio", "season_of_code",
+    "half_even", "half_up", "is_eleven_digits", "label_letters", "safe_ratio", "season_of_code",
 ]
