@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 from decimal import Decimal
+from uuid import uuid4
 
 from shelfline.operators import history
 from shelfline.plans import queries as q
@@ -50,3 +51,10 @@ def test_report_from_stored_tables_equals_one_from_raw_tables(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     from_raw = stored.division_report(Workspace(spark, folder)).collect()
     assert from_raw and sorted(q.report_from_store(spark, folder).collect()) == sorted(from_raw)
+
+
+def test_report_writes_the_facts_to_the_store_alone(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("shelfline.plans.workspace.new_stage_root", lambda spark: f"{tmp_path}/{uuid4().hex}")
+    assert q.report_from_store(spark, f"{data_dir}/sf0.001", f"{tmp_path}/store").count() > 0
+    for name in ("sales_fact", "deliveries"):
+        assert [path.parent.name for path in tmp_path.glob(f"*/{name}*")] == ["store"]

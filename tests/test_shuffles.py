@@ -46,6 +46,11 @@ def test_versions_of_lines_are_sorted_by_numbers_first(spark, static_plans):
     assert re.search(r"Sort \[_w\d+#\d+L ASC NULLS FIRST, line_no", plan(scan_feed.latest_versions(feed)))
 
 
+def test_lines_of_one_file_differ_in_the_first_sort_key(spark, static_plans):
+    feed = spark.createDataFrame([], "source_file string, line_no long, units long, loaded_at string, net_amount int")
+    assert re.search(r"xxhash64\(source_file#\d+, line_no#\d+L", plan(scan_feed.latest_versions(feed)))
+
+
 def test_codes_are_attached_without_sorting_the_sales(spark, static_plans):
     rows = spark.createDataFrame([("d", 1, "40123401243"), ("d", 2, "40123401243"), ("d", 2, "9")], "division string, store long, upc11 string")
     parsed = spark.createDataFrame([("d", 1, "B", "401234012430", "2024-01-02"), ("d", 1, "A", "401234012431", "2024-01-01")],
