@@ -63,3 +63,23 @@ def test_look_back_starts_on_first_of_january(spark):
                                      "division string, season_mode string, transition_year int, ay_time int")
     got = sorted((r.date, r.counts) for r in stock.season_window(facts, deliveries, settings).collect())
     assert got == [(dt.date(2022, 12, 31), False), (dt.date(2023, 1, 1), True)]
+
+
+def test_last_dates_come_with_the_stock(spark):
+    day = dt.date
+    facts = spark.createDataFrame(
+        [("Invoice", 1, day(2024, 2, 1), 9, True), ("Credit Memo", 1, day(2024, 3, 1), -2, False), ("sale", 1, day(2024, 2, 5), 4, True),
+         ("sale", 1, day(2024, 5, 5), 1, False), ("Invoice", None, day(2024, 2, 1), 3, True)],
+        "kind string, store bigint, date date, qty bigint, counts boolean").selectExpr("*", "'d' division", "'G' item_group", "'Dress' category")
+    catalog = spark.createDataFrame([("G", 2, "AY", "Carded")], "item_group string, case_size int, season string, display_size string")
+    none = spark.createDataFrame([], "division string, store bigint, item_group string, qty bigint")
+    found = stock.on_hand(facts, none, catalog, dated=True)
+    assert {(r.store, r.on_hand, r.last_sale, r.last_delivery) for r in found.collect()} == {
+        (1, 5, day(2024, 5, 5), day(2024, 3, 1)), (None, 3, None, None)}
+    assert sorted(map(str, stock.on_hand(facts, none, catalog).collect())) == sorted(
+        map(str, found.select(*stock.ON_HAND_COLUMNS).collect()))
+
+
+def test_stock_is_aged_without_reading_the_sales_again(spark, data_dir):
+    aged = Workspace(spark, f"{data_dir}/sf0.001").inventory_age
+    assert aged.count() > 0 and not [file for file in aged.inputFiles() if "/sales_fact/" in file]
